@@ -157,38 +157,61 @@ def own_range_counts(
     features: Sequence[str],
     label: str | None,
     bounded: bool,
+    feature_count: str | None = None,
 ) -> DataFrame:
     """Per (keys, side, column, bin): n, with `rows` = the side's row count.
 
     Features are binned over each side's own range (nulls form the null bin);
     the label, if given, is binned by its exact text, null included. `bin` is a
-    string so numeric and label bins share one column. A column listed in
-    `features` that should not count for a key must be filtered by the caller.
+    string so numeric and label bins share one column. With `feature_count`,
+    the name of a key column holding N, only the first N features count.
     """
     keys = list(keys)
     if bounded:
-        w = Window.partitionBy(*keys, "side")
-        stats = [F.count(F.lit(1)).over(w).alias("rows")]
+        w = Window.partitionBy(*keys)
+        ref = _is(REF)
+        stats = [
+            F.count(F.when(ref, F.lit(1))).over(w).alias("_rows_ref"),
+            F.count(F.when(~ref, F.lit(1))).over(w).alias("_rows_cur"),
+        ]
         for f in features:
-            stats += [F.min(f).over(w).alias(f"_lo_{f}"), F.max(f).over(w).alias(f"_hi_{f}")]
+            x = F.col(f)
+            stats += [
+                F.min(F.when(ref, x)).over(w).alias(f"_lor_{f}"),
+                F.max(F.when(ref, x)).over(w).alias(f"_hir_{f}"),
+                F.min(F.when(~ref, x)).over(w).alias(f"_loc_{f}"),
+                F.max(F.when(~ref, x)).over(w).alias(f"_hic_{f}"),
+            ]
         extra = [label] if label else []
         ranged = tagged.select(*keys, "side", *features, *extra, *stats)
+
+        def side_bin(f: str) -> Column:
+            return F.when(
+                ref, own_range_bin(F.col(f), F.col(f"_lor_{f}"), F.col(f"_hir_{f}"))
+            ).otherwise(own_range_bin(F.col(f), F.col(f"_loc_{f}"), F.col(f"_hic_{f}")))
+
         cells = [
             F.struct(
                 F.lit(f).alias("column_name"),
-                own_range_bin(F.col(f), F.col(f"_lo_{f}"), F.col(f"_hi_{f}")).cast("string").alias("bin"),
+                F.lit(i).alias("_idx"),
+                side_bin(f).cast("string").alias("bin"),
             )
-            for f in features
+            for i, f in enumerate(features, start=1)
         ]
         if label:
-            cells.append(F.struct(F.lit(label).alias("column_name"), F.col(label).alias("bin")))
-        long = ranged.select(*keys, "side", "rows", F.explode(F.array(*cells)).alias("c")).select(
+            cells.append(F.struct(F.lit(label).alias("column_name"), F.lit(0).alias("_idx"), F.col(label).alias("bin")))
+        rows = F.when(ref, F.col("_rows_ref")).otherwise(F.col("_rows_cur")).alias("rows")
+        long = ranged.select(*keys, "side", rows, F.explode(F.array(*cells)).alias("c")).select(
             *keys, "side", "rows", "c.*"
         )
+        if feature_count:
+            long = long.filter(F.col("_idx") <= F.col(feature_count))
         return long.groupBy(*keys, "side", "rows", "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
 
     sides = tagged.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("rows"))
     long = _long_values(tagged, keys, features)
+    if feature_count:
+        long = long.filter(F.col("_idx") <= F.col(feature_count))
     ranges = long.groupBy(*keys, "side", "feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     binned = long.join(ranges, [*keys, "side", "feature"]).select(
         *keys, "side", F.col("feature").alias("column_name"),
@@ -227,11 +250,16 @@ def own_range_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "column_name",
         F.when(both, F.col("_kl")).otherwise(F.lit(0.0)).alias("kl"),
         F.when(both, hellinger_from_sum(F.col("_h2"))).otherwise(F.lit(0.0)).alias("hellinger"),
+        (F.col("_has_ref") > 0).alias("has_ref"),
+        (F.col("_has_cur") > 0).alias("has_cur"),
     )
 
 
 def _long_values(tagged: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     cells = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])
+        F.array(*[
+            F.struct(F.lit(f).alias("feature"), F.lit(i).alias("_idx"), F.col(f).cast("double").alias("x"))
+            for i, f in enumerate(features, start=1)
+        ])
     ).alias("c")
     return tagged.select(*keys, "side", cells).select(*keys, "side", "c.*")

@@ -36,3 +36,38 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{shared_dir(spark)}/driftwatch-output"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make `driftwatch` importable on executors for jobs that run Python there.
+
+    Clusters that install the package on every node need nothing; otherwise the
+    package is zipped once per application and added with `addPyFile`, which is
+    what `--py-files` does at submit time.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = shared_dir(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local or not os.path.isdir(os.path.dirname(local) or "/"):
+        local = tempfile.gettempdir()
+    target_dir = os.path.join(local, "driftwatch-pyfiles", uuid.uuid4().hex)
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "driftwatch.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
