@@ -106,3 +106,25 @@ def trailing(keys: Sequence[str], pos: str, rows: int) -> Window:
 def dense_series_position(df: DataFrame, keys: Sequence[str], order: str, out: str = "pos") -> DataFrame:
     """Dense 0-based position of rows of a per-step series within each key."""
     return number_rows(df, keys, [order], out=out)
+
+
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, block: int = SERIES_BLOCK
+) -> DataFrame:
+    """Add `out`: the largest `value` at a strictly lower `order` within `keys`.
+
+    Rows are grouped into blocks of `order` values. Each block's maximum is an
+    aggregate; a window over the (few) block maxima of a key gives every block
+    the maximum of all earlier blocks; a window inside each block finishes the
+    job. A key is never processed in one task, only its blocks are.
+    """
+    t = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
+    block_max = t.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = block_max.select(*keys, "_blk", F.max("_bmax").over(earlier_blocks).alias("_carry"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        t.join(carry, [*keys, "_blk"], "left")
+        .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(inside)))
+        .drop("_blk", "_carry")
+    )
