@@ -52,7 +52,10 @@ def clean_records(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def clean_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned archive of `tables_dir`'s observations and stream catalog."""
+    """The cleaned archive of `tables_dir`'s observations and stream catalog.
+
+    Write it with `merge_into_archive` to keep a table that later landings upsert into.
+    """
     return clean_records(
         read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "stream_catalog")
     )
