@@ -108,23 +108,45 @@ def dense_series_position(df: DataFrame, keys: Sequence[str], order: str, out: s
     return number_rows(df, keys, [order], out=out)
 
 
-def running_max_before(
-    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, block: int = SERIES_BLOCK
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    out: str,
+    how: str = "sum",
+    inclusive: bool = True,
+    block: int = SERIES_BLOCK,
 ) -> DataFrame:
-    """Add `out`: the largest `value` at a strictly lower `order` within `keys`.
+    """Add `out`: the running `how` ("sum", "min" or "max") of `value` within `keys` in `order`.
 
-    Rows are grouped into blocks of `order` values. Each block's maximum is an
-    aggregate; a window over the (few) block maxima of a key gives every block
-    the maximum of all earlier blocks; a window inside each block finishes the
-    job. A key is never processed in one task, only its blocks are.
+    With `inclusive=False` the current row is left out. Rows are grouped into
+    blocks of `order` values; each block's total is an aggregate, a window over
+    the (few) block totals of a key carries earlier blocks forward, and a window
+    inside each block finishes the job. A key is never processed in one task,
+    only its blocks are. `order` must be unique within a key.
     """
+    agg = {"sum": F.sum, "max": F.max, "min": F.min}[how]
     t = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
-    block_max = t.groupBy(*keys, "_blk").agg(F.max(value).alias("_bmax"))
+    block_total = t.groupBy(*keys, "_blk").agg(agg(value).alias("_btot"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_max.select(*keys, "_blk", F.max("_bmax").over(earlier_blocks).alias("_carry"))
-    inside = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        t.join(carry, [*keys, "_blk"], "left")
-        .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(inside)))
-        .drop("_blk", "_carry")
+    carry = block_total.select(*keys, "_blk", agg("_btot").over(earlier_blocks).alias("_carry"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1
+    )
+    within = agg(value).over(inside)
+    combined = (
+        F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(within, F.lit(0))
+        if how == "sum"
+        else F.greatest(F.col("_carry"), within)
+        if how == "max"
+        else F.least(F.col("_carry"), within)
     )
+    return t.join(carry, [*keys, "_blk"], "left").withColumn(out, combined).drop("_blk", "_carry")
+
+
+def running_max_before(
+    df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, block: int = SERIES_BLOCK
+) -> DataFrame:
+    """Add `out`: the largest `value` at a strictly lower `order` within `keys`."""
+    return running_total(df, keys, order, value, out, how="max", inclusive=False, block=block)
