@@ -94,17 +94,18 @@ def smoothed_step_scores(records: DataFrame, key: str, features: Sequence[str] =
     )
 
 
-def detector_series(scores: DataFrame, key: str, score: str) -> DataFrame:
-    """Rolling threshold and flag for one detector's series of (key, step, score)."""
-    series = number_rows(scores.select(key, "step", score), [key], ["step"], out="pos")
+def detector_series(scores: DataFrame, key: str | list[str], score: str, order: str = "step") -> DataFrame:
+    """Rolling threshold and flag for one detector's series of (keys, order, score)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    series = number_rows(scores.select(*keys, order, score), keys, [order], out="_pos")
     flagged = with_trailing(
-        series, [key], "pos", HISTORY - 1,
+        series, keys, "_pos", HISTORY - 1,
         lambda last, earlier: {
-            "threshold": rolling_threshold(score, "pos", last, HISTORY, WARMUP, SD_FACTOR)
+            "threshold": rolling_threshold(score, "_pos", last, HISTORY, WARMUP, SD_FACTOR)
         },
     )
     return flagged.select(
-        key, "step", score, "threshold", (F.col(score) > F.col("threshold")).alias("drift")
+        *keys, order, score, "threshold", (F.col(score) > F.col("threshold")).alias("drift")
     )
 
 
