@@ -30,3 +30,9 @@ def test_streamed_decode_equals_batch(spark, odd_dir):
     batch = feed_source.decoded_feed(spark, odd_dir)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_event_time_stream_equals_batch(spark, sf001):
+    streamed = feed.event_time_steps_stream(spark, sf001)
+    batch = feed.event_time_steps(spark, sf001)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
