@@ -103,9 +103,15 @@ def trailing(keys: Sequence[str], pos: str, rows: int) -> Window:
     return Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(-(rows - 1), 0)
 
 
-def dense_series_position(df: DataFrame, keys: Sequence[str], order: str, out: str = "pos") -> DataFrame:
-    """Dense 0-based position of rows of a per-step series within each key."""
-    return number_rows(df, keys, [order], out=out)
+def series_position(df: DataFrame, keys: Sequence[str], order: str, out: str = "pos") -> DataFrame:
+    """Dense 0-based position of the rows of a per-step series within each key.
+
+    `order` must be unique within a key. This is a block-wise running count (no
+    range partitioning, no checkpoint), cheaper than `number_rows` for series
+    that are already a small fraction of the data.
+    """
+    counted = running_total(df.withColumn("_one", F.lit(1)), keys, order, "_one", out, how="sum")
+    return counted.withColumn(out, (F.col(out) - 1).cast("long")).drop("_one")
 
 
 def running_total(

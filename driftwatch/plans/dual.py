@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftwatch.operators.ordering import number_rows, running_total
+from driftwatch.operators.ordering import running_total, series_position
 from driftwatch.operators.rolling import with_trailing
 from driftwatch.operators.scan import finite_state_scan
 from driftwatch.plans.stepwise import detector_vote
-from driftwatch.session import output_dir
+from driftwatch.session import materialize, output_dir
 from driftwatch.sources.archive import archive_table
 
 STEP_ROWS = 100
@@ -62,7 +62,7 @@ def _emit_window(before: int, after: int, row: dict) -> dict:
 
 def replay_smoothed(votes: DataFrame, key: str) -> DataFrame:
     """Window size after each vote row: shrink a tenth on drift, else grow by (1 - confidence) tenths."""
-    series = number_rows(votes.select(key, "step", "drift", "confidence"), [key], ["step"], out="pos")
+    series = series_position(votes.select(key, "step", "drift", "confidence"), [key], "step", out="pos")
     out = finite_state_scan(
         series, [key], "pos", ["drift", "confidence", "step"], _smoothed, SIZE_DOMAIN, INITIAL_WINDOW,
         _emit_window, T.StructType([T.StructField("window_size", T.IntegerType())]),
@@ -86,11 +86,11 @@ def versions(steps: DataFrame, votes: DataFrame, key: str) -> DataFrame:
         "_d", F.coalesce(F.col("drift"), F.lit(False)).cast("long")
     )
     counted = running_total(joined, [key], "step", "_d", "model_version", how="sum", inclusive=False)
-    return counted.select(
+    return materialize(counted.select(
         key, "step", F.col("model_version").cast("long").alias("model_version"),
         F.coalesce(F.col("confidence") > CANDIDATE_CONFIDENCE, F.lit(False)).alias("candidate"),
         F.coalesce(F.col("drift"), F.lit(False)).alias("promoted"),
-    )
+    ))
 
 
 def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,10 +129,10 @@ def online_majority(records: DataFrame, version_of_step: DataFrame, key: str) ->
         F.lit(0).cast("long"),
         lambda acc, x: acc + F.when(x["cl"] == prediction, x["n"]).otherwise(F.lit(0)),
     )
-    return out.select(
+    return materialize(out.select(
         key, "step", prediction.alias("prediction"),
         F.when(F.coalesce(F.col("_total"), F.lit(0)) == 0, F.lit(1.0)).otherwise(hits / F.col("_total")).alias("accuracy"),
-    )
+    ))
 
 
 def majority_online_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def majority_online_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trapezoid(accuracy: DataFrame, key: str) -> DataFrame:
     """Trapezoid area under the last 100 accuracies at unit spacing (0 for one value)."""
-    series = number_rows(accuracy.select(key, "step", "accuracy"), [key], ["step"], out="pos")
+    series = series_position(accuracy.select(key, "step", "accuracy"), [key], "step", out="pos")
     out = with_trailing(
         series, [key], "pos", AUPC_HISTORY - 1,
         lambda last, earlier: {
@@ -164,7 +164,7 @@ def aupc_trapezoid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_log(votes: DataFrame, steps: DataFrame, key: str) -> DataFrame:
     drifts = votes.filter(F.col("drift")).select(key, "step", "drift_type", "detector")
-    numbered = number_rows(drifts, [key], ["step"], out="_n")
+    numbered = series_position(drifts, [key], "step", out="_n")
     return numbered.join(steps.select(key, "step", "last_event_time"), [key, "step"], "left").select(
         key, (F.col("_n") + 1).alias("drift_id"), F.col("step").alias("batch_id"), "drift_type", "detector",
         F.col("last_event_time").alias("event_time"),

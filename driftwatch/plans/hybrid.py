@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from driftwatch.operators.histograms import CUR, REF, own_range_counts, own_range_scores
 from driftwatch.operators.rolling import clamped_threshold, minmax_normalised, with_trailing
 from driftwatch.operators.scan import finite_state_scan
+from driftwatch.session import materialize
 from driftwatch.sources.archive import FEATURES, archive_table
 from driftwatch.sources.tables import read_table
 
@@ -137,10 +138,10 @@ def flag(fused: DataFrame, key: str) -> DataFrame:
         series, [key], "pos", 19, lambda last, earlier: {"threshold": clamped_threshold("hybrid", "pos", last)}
     )
     drift = F.col("hybrid") > F.col("threshold")
-    return with_thr.select(
+    return materialize(with_thr.select(
         key, "step", "hybrid", "threshold", drift.alias("drift"),
         ((F.col("hybrid") > F.lit(WARNING_LEVEL)) & ~drift).alias("warning"),
-    )
+    ))
 
 
 def archive_step_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,10 +133,10 @@ def dual_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = output_dir(spark, "dual_run")
     last_times = archive_table(spark, tables_dir).groupBy("stream", "step").agg(F.max("event_time").alias("event_time"))
     drifts = log.filter(F.col("drift")).join(last_times, ["stream", "step"], "left")
-    from driftwatch.operators.ordering import number_rows
+    from driftwatch.operators.ordering import series_position
 
-    events = number_rows(drifts.select("stream", "step", "drift_type", "detector", "event_time"), ["stream"], ["step"],
-                         out="_n").select(
+    events = series_position(drifts.select("stream", "step", "drift_type", "detector", "event_time"), ["stream"], "step",
+                             out="_n").select(
         "stream", (F.col("_n") + 1).alias("drift_id"), F.col("step").alias("batch_id"), "drift_type", "detector",
         "event_time",
     )

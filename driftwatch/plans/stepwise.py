@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators.histograms import CUR, REF, shared_range_counts, shared_range_scores
-from driftwatch.operators.ordering import number_rows
+from driftwatch.operators.ordering import series_position
 from driftwatch.operators.rolling import rolling_threshold, with_trailing
+from driftwatch.session import materialize
 from driftwatch.sources.archive import FEATURES, archive_table
 
 STEP_ROWS = 100
@@ -97,16 +98,25 @@ def smoothed_step_scores(records: DataFrame, key: str, features: Sequence[str] =
 def detector_series(scores: DataFrame, key: str | list[str], score: str, order: str = "step") -> DataFrame:
     """Rolling threshold and flag for one detector's series of (keys, order, score)."""
     keys = [key] if isinstance(key, str) else list(key)
-    series = number_rows(scores.select(*keys, order, score), keys, [order], out="_pos")
+    flagged = detector_thresholds(scores, keys, [score], order)
+    return flagged.select(
+        *keys, order, score, F.col(f"{score}_threshold").alias("threshold"), F.col(f"{score}_drift").alias("drift")
+    )
+
+
+def detector_thresholds(scores: DataFrame, keys: list[str], score_cols: list[str], order: str = "step") -> DataFrame:
+    """Rolling thresholds and flags for several detectors scored on the same steps, in one pass."""
+    series = series_position(scores.select(*keys, order, *score_cols), keys, order, out="_pos")
     flagged = with_trailing(
         series, keys, "_pos", HISTORY - 1,
         lambda last, earlier: {
-            "threshold": rolling_threshold(score, "_pos", last, HISTORY, WARMUP, SD_FACTOR)
+            f"{s}_threshold": rolling_threshold(s, "_pos", last, HISTORY, WARMUP, SD_FACTOR) for s in score_cols
         },
     )
-    return flagged.select(
-        *keys, order, score, "threshold", (F.col(score) > F.col("threshold")).alias("drift")
-    )
+    return materialize(flagged.select(
+        *keys, order,
+        *[c for s in score_cols for c in (F.col(s), F.col(f"{s}_threshold"), (F.col(s) > F.col(f"{s}_threshold")).alias(f"{s}_drift"))],
+    ))
 
 
 def vote(kl: DataFrame, hellinger: DataFrame, key: str) -> DataFrame:
@@ -115,7 +125,20 @@ def vote(kl: DataFrame, hellinger: DataFrame, key: str) -> DataFrame:
     h = hellinger.select(
         key, "step", F.col("hellinger").alias("_hs"), F.col("threshold").alias("_ht"), F.col("drift").alias("_hd")
     )
-    both = k.join(h, [key, "step"], "full")
+    return _vote_columns(k.join(h, [key, "step"], "full"), key)
+
+
+def vote_both(thresholds: DataFrame, key: str) -> DataFrame:
+    """The vote over `detector_thresholds` output holding both detectors on the same steps."""
+    both = thresholds.select(
+        key, "step", F.col("kl").alias("_ks"), F.col("kl_threshold").alias("_kt"), F.col("kl_drift").alias("_kd"),
+        F.col("hellinger").alias("_hs"), F.col("hellinger_threshold").alias("_ht"),
+        F.col("hellinger_drift").alias("_hd"),
+    )
+    return _vote_columns(both, key)
+
+
+def _vote_columns(both: DataFrame, key: str) -> DataFrame:
     kd = F.coalesce(F.col("_kd"), F.lit(False))
     hd = F.coalesce(F.col("_hd"), F.lit(False))
     kc = F.when(F.col("_kt") > 0, F.col("_ks") / F.col("_kt")).otherwise(F.lit(0.0))
@@ -160,9 +183,7 @@ def stepwise_hellinger_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detector_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both detectors combined per archived stream step."""
     scores = archive_step_scores(spark, tables_dir)
-    return vote(
-        detector_series(scores, "stream", "kl"), detector_series(scores, "stream", "hellinger"), "stream"
-    )
+    return vote_both(detector_thresholds(scores, ["stream"], ["kl", "hellinger"]), "stream")
 
 
 # ---------------------------------------------------------------------------

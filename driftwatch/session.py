@@ -71,3 +71,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Reliably checkpoint a (small, per-step) table and return it.
+
+    Jobs compose many per-step operators, each of which reads its input more
+    than once; cutting lineage at these tables keeps plans small, and a lost
+    executor never forces a recomputation back to the raw records.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -126,12 +126,12 @@ _SESSION_ARCHIVES: dict[tuple[str, str], DataFrame] = {}
 
 
 def archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned archive, computed once per session and tables folder.
+    """The cleaned archive, planned once per session and tables folder.
 
-    Numbering already checkpoints the rows, so jobs of one session that all start
-    from the archive share that materialised copy instead of rebuilding it.
+    Numbering checkpoints the deduplicated rows, so jobs of one session that all
+    start from the archive share that materialised copy instead of rebuilding it.
     """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _SESSION_ARCHIVES:
-        _SESSION_ARCHIVES[key] = clean_archive(spark, tables_dir).checkpoint(eager=True)
+        _SESSION_ARCHIVES[key] = clean_archive(spark, tables_dir)
     return _SESSION_ARCHIVES[key]
