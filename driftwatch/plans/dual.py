@@ -16,7 +16,7 @@ from driftwatch.operators.ordering import running_total, series_position
 from driftwatch.operators.rolling import with_trailing
 from driftwatch.operators.scan import finite_state_scan
 from driftwatch.plans.stepwise import detector_vote
-from driftwatch.session import materialize, output_dir
+from driftwatch.session import materialize, output_dir, shared_per_session
 from driftwatch.sources.archive import archive_table
 
 STEP_ROWS = 100
@@ -93,6 +93,7 @@ def versions(steps: DataFrame, votes: DataFrame, key: str) -> DataFrame:
     ))
 
 
+@shared_per_session
 def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Majority-model version per archived stream step; a new version follows every voted drift."""
     return versions(steps_holding_records(spark, tables_dir), detector_vote(spark, tables_dir), "stream")
@@ -135,6 +136,7 @@ def online_majority(records: DataFrame, version_of_step: DataFrame, key: str) ->
     ))
 
 
+@shared_per_session
 def majority_online_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Majority-class prediction and accuracy per archived stream step, afresh per model version."""
     return online_majority(archive_steps(spark, tables_dir), model_versions(spark, tables_dir), "stream")

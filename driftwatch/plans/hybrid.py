@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from driftwatch.operators.histograms import CUR, REF, own_range_counts, own_range_scores
 from driftwatch.operators.rolling import clamped_threshold, minmax_normalised, with_trailing
 from driftwatch.operators.scan import finite_state_scan
-from driftwatch.session import materialize
+from driftwatch.session import materialize, shared_per_session
 from driftwatch.sources.archive import FEATURES, archive_table
 from driftwatch.sources.tables import read_table
 
@@ -149,11 +149,13 @@ def archive_step_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.withColumn("step", F.floor(F.col("seq") / STEP_ROWS).cast("long"))
 
 
+@shared_per_session
 def hybrid_step_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archived stream step s >= 1: table scores against step s-1, normalised and fused."""
     return fuse(step_pair_scores(archive_step_records(spark, tables_dir), "stream", "cl"), "stream")
 
 
+@shared_per_session
 def hybrid_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drift and warning flags on each archived stream's fused step scores."""
     return flag(hybrid_step_scores(spark, tables_dir), "stream")

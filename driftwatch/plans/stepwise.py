@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from driftwatch.operators.histograms import CUR, REF, shared_range_counts, shared_range_scores
 from driftwatch.operators.ordering import series_position
 from driftwatch.operators.rolling import rolling_threshold, with_trailing
-from driftwatch.session import materialize
+from driftwatch.session import materialize, shared_per_session
 from driftwatch.sources.archive import FEATURES, archive_table
 
 STEP_ROWS = 100
@@ -166,6 +166,7 @@ def sliding_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sliding_window_bounds_of(archive_table(spark, tables_dir), "stream")
 
 
+@shared_per_session
 def archive_step_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smoothed_step_scores(archive_table(spark, tables_dir), "stream")
 
@@ -180,6 +181,7 @@ def stepwise_hellinger_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detector_series(archive_step_scores(spark, tables_dir), "stream", "hellinger")
 
 
+@shared_per_session
 def detector_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both detectors combined per archived stream step."""
     scores = archive_step_scores(spark, tables_dir)

@@ -82,3 +82,25 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHARED: dict = {}
+
+
+def shared_per_session(fn):
+    """Compute a job's (small, per-step) result once per session and tables folder.
+
+    Several jobs build on the same intermediate tables (step scores, flags,
+    monitor logs); the first call materialises the table with a reliable
+    checkpoint and later calls in the same application reuse it.
+    """
+    import functools
+
+    @functools.wraps(fn)
+    def wrapper(spark: SparkSession, tables_dir: str):
+        key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), fn.__module__, fn.__qualname__)
+        if key not in _SHARED:
+            _SHARED[key] = materialize(fn(spark, tables_dir))
+        return _SHARED[key]
+
+    return wrapper

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.functions.numbers import finite_decimal, whole_number
-from driftwatch.session import output_dir
+from driftwatch.session import output_dir, shared_per_session
 from driftwatch.sources.archive import FEATURES
 from driftwatch.sources.tables import read_table
 
@@ -44,13 +44,11 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "
 DECODED_COLUMNS = ["topic", "partition", "offset", "ts", "valid", *FEATURES, "cl"]
 
 
-def payload_is_object(value_col: str = "value") -> F.Column:
-    """True when the binary value is UTF-8 text holding one JSON object."""
-    text = F.trim(F.col(value_col).cast("string"))
-    parsed = F.from_json(F.col(value_col).cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS)
+def _object_check(value: F.Column, parsed: F.Column) -> F.Column:
+    text = F.trim(value.cast("string"))
     return (
-        F.col(value_col).isNotNull()
-        & F.is_valid_utf8(F.col(value_col))
+        value.isNotNull()
+        & F.is_valid_utf8(value)
         & text.startswith("{")
         & text.endswith("}")
         & parsed.isNotNull()
@@ -58,15 +56,23 @@ def payload_is_object(value_col: str = "value") -> F.Column:
     )
 
 
+def payload_is_object(value_col: str = "value") -> F.Column:
+    """True when the binary value is UTF-8 text holding one JSON object."""
+    value = F.col(value_col)
+    return _object_check(value, F.from_json(value.cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS))
+
+
 def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One decoded row per distinct log position (topic, partition, offset)."""
+    """One decoded row per distinct log position (topic, partition, offset).
+
+    Each payload is parsed once; validity and fields come from that one parse.
+    """
     if dedupe:
         messages = messages.dropDuplicates(["topic", "partition", "offset"])
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
-        payload_is_object().alias("valid"),
         F.from_json(F.col("value").cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"),
-    )
+    ).withColumn("valid", _object_check(F.col("value"), F.col("_p")))
     valid = F.col("valid")
     return parsed.select(
         "topic", "partition", "offset", "ts", "valid",
@@ -76,8 +82,9 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+@shared_per_session
 def decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The decoded log of `tables_dir`, without the raw payload."""
+    """The decoded log of `tables_dir`, without the raw payload, materialised once per session."""
     return decode_messages(read_table(spark, tables_dir, "feed_messages")).select(*DECODED_COLUMNS)
 
 
