@@ -13,8 +13,10 @@ Two physical strategies exist for the per-comparison ranges:
   run in the same stage on the same partitioning.
 * `bounded=False`: a comparison may hold a large share of all rows (a whole
   stream, a week). Ranges are a partial-then-final aggregate, joined back to
-  the rows (adaptive execution broadcasts the small range table); per-bin
-  counts are again partial aggregates. No comparison ever sits in one task.
+  the rows; per-bin counts are again partial aggregates. No comparison ever
+  sits in one task. With `small_ranges` (the caller has checked that the
+  comparisons are few) the range table is broadcast, so the rows are never
+  shuffled for the join; otherwise adaptive execution decides at run time.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def _count_if(cond: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 def shared_range_counts(
-    tagged: DataFrame, keys: Sequence[str], features: Sequence[str], bounded: bool
+    tagged: DataFrame, keys: Sequence[str], features: Sequence[str], bounded: bool, small_ranges: bool = False
 ) -> DataFrame:
     """Per (keys, feature, bin): n_ref, n_cur, plus the side totals and range.
 
@@ -100,7 +102,7 @@ def shared_range_counts(
         )
         .filter((F.col("total_ref") > 0) & (F.col("total_cur") > 0))
     )
-    binned = long.join(ranges, [*keys, "feature"]).withColumn(
+    binned = long.join(F.broadcast(ranges) if small_ranges else ranges, [*keys, "feature"]).withColumn(
         "bin", shared_range_bin(F.col("x"), F.col("lo"), F.col("hi"))
     )
     return binned.groupBy(*keys, "feature", "total_ref", "total_cur", "bin").agg(
@@ -158,6 +160,7 @@ def own_range_counts(
     label: str | None,
     bounded: bool,
     feature_count: str | None = None,
+    small_ranges: bool = False,
 ) -> DataFrame:
     """Per (keys, side, column, bin): n, with `rows` = the side's row count.
 
@@ -213,7 +216,7 @@ def own_range_counts(
     if feature_count:
         long = long.filter(F.col("_idx") <= F.col(feature_count))
     ranges = long.groupBy(*keys, "side", "feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    binned = long.join(ranges, [*keys, "side", "feature"]).select(
+    binned = long.join(F.broadcast(ranges) if small_ranges else ranges, [*keys, "side", "feature"]).select(
         *keys, "side", F.col("feature").alias("column_name"),
         own_range_bin(F.col("x"), F.col("lo"), F.col("hi")).cast("string").alias("bin"),
     )
@@ -222,7 +225,7 @@ def own_range_counts(
             tagged.select(*keys, "side", F.lit(label).alias("column_name"), F.col(label).cast("string").alias("bin"))
         )
     counts = binned.groupBy(*keys, "side", "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(sides, [*keys, "side"])
+    return counts.join(F.broadcast(sides) if small_ranges else sides, [*keys, "side"])
 
 
 def own_range_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -47,6 +47,9 @@ def number_rows(
     the same range partition this costs no extra shuffle. `order` must then be
     plain column names.
 
+    The range partition count is at least the input's partition count, so range
+    partitions stay about the size of input splits as the data grows.
+
     The tagged rows are checkpointed (reliably, to the session's shared
     checkpoint folder) before they are counted and joined: the count branch and
     the row branch must see the very same range partitions, and a range
@@ -57,7 +60,9 @@ def number_rows(
 
     ensure_checkpoint_dir(df.sparkSession)
     sort_cols = [F.col(k) for k in keys] + [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions()
+    )
     ranged = df.repartitionByRange(n, *sort_cols)
     if dedupe:
         ranged = ranged.dropDuplicates([*keys, *order])

@@ -18,6 +18,17 @@ from driftwatch.sources.archive import FEATURES, archive_table
 from driftwatch.sources.feed import valid_feed
 from driftwatch.sources.tables import read_table
 
+# Largest per-stream table (rows) that jobs broadcast instead of shuffling against.
+BROADCAST_ROWS = 1_000_000
+
+
+def few_per_stream_rows(spark: SparkSession, tables_dir: str, rows_per_stream: int) -> bool:
+    """True when a table of `rows_per_stream` rows per catalog stream is small enough to broadcast.
+
+    Counting the catalog is cheap; it bounds the number of streams any job sees.
+    """
+    return read_table(spark, tables_dir, "stream_catalog").count() * rows_per_stream <= BROADCAST_ROWS
+
 
 def archive_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of both sides, tagged, with features beyond the stream's N set to null."""
@@ -32,8 +43,10 @@ def archive_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _own_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    small = few_per_stream_rows(spark, tables_dir, 2 * len(FEATURES))
     return own_range_counts(
-        archive_and_live(spark, tables_dir), ["stream", "_nf"], FEATURES, None, bounded=False, feature_count="_nf"
+        archive_and_live(spark, tables_dir), ["stream", "_nf"], FEATURES, None, bounded=False, feature_count="_nf",
+        small_ranges=small,
     )
 
 
@@ -53,7 +66,9 @@ def own_range_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shared_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared_range_counts(archive_and_live(spark, tables_dir), ["stream"], FEATURES, bounded=False)
+    small = few_per_stream_rows(spark, tables_dir, len(FEATURES))
+    return shared_range_counts(archive_and_live(spark, tables_dir), ["stream"], FEATURES, bounded=False,
+                               small_ranges=small)
 
 
 def hist_shared_range(spark: SparkSession, tables_dir: str) -> DataFrame:

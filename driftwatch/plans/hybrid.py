@@ -45,9 +45,9 @@ SHRINK, GROW = 0.8, 1.1
 # Table scores
 # ---------------------------------------------------------------------------
 
-def table_scores(tagged: DataFrame, keys: list[str], label: str, bounded: bool) -> DataFrame:
+def table_scores(tagged: DataFrame, keys: list[str], label: str, bounded: bool, small_ranges: bool = False) -> DataFrame:
     """Per (keys, column_name): own-range KL and Hellinger; keys must include `_nf`."""
-    counts = own_range_counts(tagged, keys, FEATURES, label, bounded, feature_count="_nf")
+    counts = own_range_counts(tagged, keys, FEATURES, label, bounded, feature_count="_nf", small_ranges=small_ranges)
     return own_range_scores(counts, keys)
 
 
@@ -69,7 +69,10 @@ def weekly_column_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.struct((F.col("_w") + 1).alias("week"), F.lit(REF).alias("side")),
         ))
     ).select("stream", "_nf", "_t.week", "_t.side", *FEATURES, "cl").filter(F.col("week").between(1, 3))
-    return table_scores(pairs, ["stream", "_nf", "week"], "cl", bounded=False)
+    from driftwatch.plans.compare import few_per_stream_rows
+
+    small = few_per_stream_rows(spark, tables_dir, 3 * 2 * len(FEATURES))
+    return table_scores(pairs, ["stream", "_nf", "week"], "cl", bounded=False, small_ranges=small)
 
 
 def weekly_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
