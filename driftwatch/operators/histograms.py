@@ -212,18 +212,23 @@ def own_range_counts(
         return long.groupBy(*keys, "side", "rows", "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
 
     sides = tagged.groupBy(*keys, "side").agg(F.count(F.lit(1)).alias("rows"))
-    long = _long_values(tagged, keys, features)
-    if feature_count:
-        long = long.filter(F.col("_idx") <= F.col(feature_count))
-    ranges = long.groupBy(*keys, "side", "feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    binned = long.join(F.broadcast(ranges) if small_ranges else ranges, [*keys, "side", "feature"]).select(
-        *keys, "side", F.col("feature").alias("column_name"),
-        own_range_bin(F.col("x"), F.col("lo"), F.col("hi")).cast("string").alias("bin"),
-    )
+    parts = []
+    if features:
+        long = _long_values(tagged, keys, features)
+        if feature_count:
+            long = long.filter(F.col("_idx") <= F.col(feature_count))
+        ranges = long.groupBy(*keys, "side", "feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+        parts.append(long.join(F.broadcast(ranges) if small_ranges else ranges, [*keys, "side", "feature"]).select(
+            *keys, "side", F.col("feature").alias("column_name"),
+            own_range_bin(F.col("x"), F.col("lo"), F.col("hi")).cast("string").alias("bin"),
+        ))
     if label:
-        binned = binned.unionByName(
+        parts.append(
             tagged.select(*keys, "side", F.lit(label).alias("column_name"), F.col(label).cast("string").alias("bin"))
         )
+    binned = parts[0]
+    for extra_part in parts[1:]:
+        binned = binned.unionByName(extra_part)
     counts = binned.groupBy(*keys, "side", "column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(F.broadcast(sides) if small_ranges else sides, [*keys, "side"])
 
