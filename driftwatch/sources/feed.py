@@ -140,11 +140,14 @@ def start_decode_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str = "*.parquet",
+    kafka_options: dict[str, str] | None = None,
 ):
     """Decode the topic log files under `source_dir` (those matching `file_glob`) as a stream.
 
     Decoded rows land in `table_path`, bad payloads with their raw value in
-    `quarantine_path`.
+    `quarantine_path`. With `kafka_options` (`kafka.bootstrap.servers`,
+    `subscribe` or `subscribePattern`, `maxOffsetsPerTrigger`, ...) the log is
+    read from the brokers instead of files.
 
     Each micro-batch is written under its own batch id with overwrite, so a batch
     replayed after a failure replaces its own output instead of doubling it; the
@@ -152,10 +155,13 @@ def start_decode_stream(
     Positions repeated across batches are dropped against what earlier batches
     landed.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    if kafka_options is not None:
+        stream = topic_log_stream(spark, kafka_options)
+    else:
+        reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(source_dir)
     writer = stream.writeStream.foreachBatch(_land_batch(table_path, quarantine_path)).option(
         "checkpointLocation", checkpoint_path
     )
@@ -163,6 +169,15 @@ def start_decode_stream(
     return writer.start()
 
 
+def topic_log_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """The topic log read from Kafka, with the columns of the file log."""
+    return (
+        spark.readStream.format("kafka").options(**options).load()
+        .select("key", "value", "topic", "partition", "offset", "timestamp",
+                F.col("timestampType").alias("timestamp_type"))
+    )
+
+
 def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the live log as a stream (run to completion) and return the landed table."""
     base = output_dir(spark, "decode_feed")
