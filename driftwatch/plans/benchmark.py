@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwatch.operators.joins import small_side
 from driftwatch.operators.histograms import CUR, REF, shared_range_counts, shared_range_scores
 from driftwatch.plans.stepwise import detector_series
 from driftwatch.session import output_dir
@@ -29,9 +30,9 @@ SLICE, HOP, LAG = 100, 10, 10  # current = last SLICE rows; reference = SLICE ro
 
 def inject(archive: DataFrame) -> DataFrame:
     """Every record once per scenario, with drift planted from the stream's midpoint."""
-    stats = archive.groupBy("stream").agg(
+    stats = small_side(archive.groupBy("stream").agg(
         F.count(F.lit(1)).alias("_m"), *[F.stddev_pop(f).alias(f"_sd_{f}") for f in FEATURES]
-    )
+    ))
     rows = archive.join(stats, "stream").withColumn("change_point", F.floor(F.col("_m") / 2).cast("long"))
     rows = rows.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in SCENARIOS])))
     i = F.col("seq") - F.col("change_point")
@@ -67,7 +68,7 @@ def hopping_halves(records: DataFrame, keys: list[str]) -> DataFrame:
     At position i the reference is seq in [i-110, i-10) and the current slice
     seq in [i-100, i); a record sits in up to ten positions on each side.
     """
-    sizes = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    sizes = small_side(records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")))
     rows = records.join(sizes, keys)
     seq = F.col("seq")
 
@@ -188,8 +189,11 @@ _EDGES = " + ".join(
     f"(CASE WHEN l.x >= r.lo + {i}.0::DOUBLE * ((r.hi - r.lo) / 10.0::DOUBLE) THEN 1 ELSE 0 END)" for i in range(1, 10)
 )
 
-BACKTEST_CTE = f"""{INJECTED_CTE},
+BACKTEST_FROM_INJECTED_CTE = f"""
 sizes AS (SELECT scenario, stream, count(*) AS m FROM injected GROUP BY ALL),
+injected_sizes AS (
+    SELECT scenario, stream, count(*) AS m, any_value(change_point) AS p FROM injected GROUP BY scenario, stream
+),
 positions AS (
     SELECT s.scenario, s.stream, g.range AS pos FROM sizes s, range(110, s.m, 10) g
 ),
@@ -248,16 +252,17 @@ delay_rows AS (
            count(*) FILTER (WHERE f.fired AND f.pos < s.p)::BIGINT AS false_positives,
            coalesce(min(f.pos) FILTER (WHERE f.fired AND f.pos >= s.p) - any_value(s.p),
                     any_value(s.m) - any_value(s.p))::BIGINT AS delay_after
-    FROM fired f JOIN stream_stats s USING (stream)
+    FROM fired f JOIN injected_sizes s USING (scenario, stream)
     GROUP BY f.scenario, f.stream, f.detector
 )"""
 
+BACKTEST_CTE = f"{INJECTED_CTE},{BACKTEST_FROM_INJECTED_CTE}"
+
 BACKTEST_DETECTOR_SQL = f"WITH {BACKTEST_CTE}\nSELECT * FROM fired"
 
 DETECTION_DELAY_SQL = f"WITH {BACKTEST_CTE}\nSELECT * FROM delay_rows"
 
-DETECTOR_COMPARISON_SQL = f"""WITH {BACKTEST_CTE}
-SELECT stream, scenario,
+COMPARISON_SELECT = """SELECT stream, scenario,
        any_value(delay) FILTER (WHERE detector = 'kl') AS kl_delay,
        any_value(false_positives) FILTER (WHERE detector = 'kl') AS kl_false_positives,
        any_value(delay_after) FILTER (WHERE detector = 'kl') AS kl_delay_after,
@@ -265,3 +270,5 @@ SELECT stream, scenario,
        any_value(false_positives) FILTER (WHERE detector = 'hellinger') AS hellinger_false_positives,
        any_value(delay_after) FILTER (WHERE detector = 'hellinger') AS hellinger_delay_after
 FROM delay_rows GROUP BY stream, scenario"""
+
+DETECTOR_COMPARISON_SQL = f"WITH {BACKTEST_CTE}\n{COMPARISON_SELECT}"

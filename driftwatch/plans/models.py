@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.functions.time import utc_date
+from driftwatch.operators.joins import small_side
 from driftwatch.plans.labels import dictionary
 from driftwatch.session import output_dir
 from driftwatch.sources.archive import FEATURES, archive_table
@@ -62,7 +63,9 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived records with a coded label, joined to their stream's feature count."""
     archive = archive_table(spark, tables_dir)
     catalog = read_table(spark, tables_dir, "stream_catalog")
-    codes = dictionary(archive, catalog).select("stream", F.col("label").alias("cl"), F.col("code").cast("double").alias("label"))
+    codes = small_side(
+        dictionary(archive, catalog).select("stream", F.col("label").alias("cl"), F.col("code").cast("double").alias("label"))
+    )
     return archive.join(codes, ["stream", "cl"]).join(catalog.select("stream", "feature_count"), "stream")
 
 

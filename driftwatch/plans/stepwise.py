@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators.histograms import CUR, REF, shared_range_counts, shared_range_scores
+from driftwatch.operators.joins import small_side
 from driftwatch.operators.ordering import series_position
 from driftwatch.operators.rolling import rolling_threshold, with_trailing
 from driftwatch.session import materialize, shared_per_session
@@ -52,7 +53,7 @@ def window_bounds(steps: DataFrame, key: str) -> DataFrame:
 
 def sliding_window_bounds_of(records: DataFrame, key: str) -> DataFrame:
     """One row per key and 100-row step holding records: window size, readiness, halves."""
-    sizes = records.groupBy(key).agg(F.count(F.lit(1)).alias("m"))
+    sizes = small_side(records.groupBy(key).agg(F.count(F.lit(1)).alias("m")))
     steps = (
         records.select(key, F.floor(F.col("seq") / STEP_ROWS).cast("long").alias("step"))
         .distinct()
@@ -67,7 +68,7 @@ def tag_window_halves(records: DataFrame, key: str, features: Sequence[str] = FE
     A record of step t sits in the windows of steps t and t+1, and also in the
     last step's window when it is among the key's newest 200 records.
     """
-    sizes = records.groupBy(key).agg(F.count(F.lit(1)).alias("m"))
+    sizes = small_side(records.groupBy(key).agg(F.count(F.lit(1)).alias("m")))
     rows = records.select(key, "seq", *features).join(sizes, key)
     t = F.floor(F.col("seq") / STEP_ROWS).cast("long")
     last = F.floor((F.col("m") - 1) / STEP_ROWS).cast("long")

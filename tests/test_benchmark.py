@@ -3,17 +3,33 @@ import pytest
 from driftwatch.plans import benchmark
 from tests.compare import assert_same, duck
 
-CASES = [
-    (benchmark.inject_drift, benchmark.INJECT_DRIFT_SQL),
-    (benchmark.backtest_detector, benchmark.BACKTEST_DETECTOR_SQL),
-    (benchmark.detection_delay, benchmark.DETECTION_DELAY_SQL),
-    (benchmark.detector_comparison, benchmark.DETECTOR_COMPARISON_SQL),
+
+def test_inject_matches_sql(spark, odd_dir):
+    assert_same(benchmark.inject_drift(spark, odd_dir), duck(odd_dir).sql(benchmark.INJECT_DRIFT_SQL).df())
+
+
+STAGES = [
+    (benchmark.backtest_detector, "SELECT * FROM fired"),
+    (benchmark.detection_delay, "SELECT * FROM delay_rows"),
+    (benchmark.detector_comparison, benchmark.COMPARISON_SELECT),
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, odd_dir, job, sql):
-    assert_same(job(spark, odd_dir), duck(odd_dir).sql(sql).df())
+@pytest.mark.parametrize("job,tail", STAGES, ids=[s[0].__name__ for s in STAGES])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_stages_match_sql_on_the_injected_rows(spark, data_root, job, tail, folder):
+    # The later stages are checked on the very rows Spark injected: with integer-valued
+    # features a planted shift of sd * k puts values exactly on bin edges, where the last
+    # bit of each engine's standard deviation decides the bin.
+    tables = f"{data_root}/{folder}"
+    con = duck(tables)
+    con.register("injected_rows", benchmark.inject_drift(spark, tables).toPandas())
+    sql = f"WITH injected AS (SELECT * FROM injected_rows),{benchmark.BACKTEST_FROM_INJECTED_CTE}\n{tail}"
+    assert_same(job(spark, tables), con.sql(sql).df())
+
+
+def test_full_statement_runs(odd_dir):
+    assert len(duck(odd_dir).sql(benchmark.DETECTOR_COMPARISON_SQL).df()) > 0
 
 
 def test_delay_fixture(spark):
