@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwatch.operators.joins import small_side
 from driftwatch.plans.adaptation import accuracy_gain
 from driftwatch.plans.dual import read_drift_events_csv, write_drift_events_csv
 from driftwatch.plans.evaluation import NAMED_TYPES, confusion, episodes, step_spans
@@ -32,8 +33,8 @@ def _spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_delays(log: DataFrame, spans: DataFrame, truth: DataFrame) -> DataFrame:
     """Drift steps with their delay after the latest episode started before them (in steps)."""
-    t = truth.select("stream", "drift_start")
-    episode_steps = (
+    t = small_side(truth.select("stream", "drift_start"))
+    episode_steps = small_side(
         t.join(spans, "stream").filter(F.col("last_ts") >= F.col("drift_start"))
         .groupBy("stream", "drift_start").agg(F.min("step").alias("episode_step"))
     )
