@@ -51,14 +51,19 @@ def clean_records(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def build_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned archive of `tables_dir`'s observations and stream catalog, built afresh."""
+    return clean_records(
+        read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "stream_catalog")
+    )
+
+
 def clean_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned archive of `tables_dir`'s observations and stream catalog.
+    """The cleaned archive, shared by every job of the session that reads it.
 
     Write it with `merge_into_archive` to keep a table that later landings upsert into.
     """
-    return clean_records(
-        read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "stream_catalog")
-    )
+    return archive_table(spark, tables_dir)
 
 
 def archive_with_fixed_steps(archive: DataFrame, step_rows: int = DEFAULT_STEP_ROWS) -> DataFrame:
@@ -133,5 +138,5 @@ def archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _SESSION_ARCHIVES:
-        _SESSION_ARCHIVES[key] = clean_archive(spark, tables_dir)
+        _SESSION_ARCHIVES[key] = build_archive(spark, tables_dir)
     return _SESSION_ARCHIVES[key]

@@ -66,3 +66,26 @@ def test_smoothed_sizes_fixture(spark):
     assert got == [194, 187, 181, 175, 169, 163, 159, 156, 154, 152, 151, 150, 150, 150]
     one = spark.createDataFrame([("s", 1, False, None)], "stream string, step long, drift boolean, confidence double")
     assert [r.window_size for r in dual.replay_smoothed(one, "stream").collect()] == [206]
+
+
+def test_score_timeline_is_the_join_of_its_parts(spark, sf001):
+    from driftwatch.plans import hybrid
+
+    got = evaluation.score_timeline(spark, sf001).toPandas().set_index(["stream", "step"]).sort_index()
+    scores = hybrid.hybrid_step_scores(spark, sf001).toPandas().set_index(["stream", "step"])
+    flags = hybrid.hybrid_flags(spark, sf001).toPandas().set_index(["stream", "step"])
+    types = hybrid.drift_type_labels(spark, sf001).toPandas().set_index(["stream", "step"])
+    sizes = hybrid.resize_multiplicative(spark, sf001).toPandas().set_index(["stream", "step"])
+    acc = dual.majority_online_accuracy(spark, sf001).toPandas().set_index(["stream", "step"])
+    want = flags.join(scores[["kl", "hellinger"]]).join(types[["drift_type"]]).join(sizes).join(acc[["accuracy"]])
+    last = want.reset_index().groupby("stream").step.transform("max")
+    want = want[(want.reset_index().step > last - 100).to_numpy()]
+    want.loc[~want.drift, "drift_type"] = None
+    want = want.sort_index()
+    assert list(got.index) == list(want.index)
+    for c in ["kl", "hellinger", "hybrid", "threshold", "window_size", "accuracy"]:
+        assert (abs(got[c].astype(float) - want[c].astype(float)) < 1e-12).all(), c
+    assert list(got.drift) == list(want.drift) and list(got.warning) == list(want.warning)
+    assert [x if isinstance(x, str) else None for x in got.drift_type] == [
+        x if isinstance(x, str) else None for x in want.drift_type
+    ]
