@@ -152,6 +152,7 @@ def start_decode_stream(
     Each micro-batch is written under its own batch id with overwrite, so a batch
     replayed after a failure replaces its own output instead of doubling it; the
     checkpoint makes a restarted query resume after the last committed batch.
+    One query (one checkpoint) owns a table.
     Positions repeated across batches are dropped against what earlier batches
     landed.
     """

@@ -36,3 +36,26 @@ def test_event_time_stream_equals_batch(spark, sf001):
     streamed = feed.event_time_steps_stream(spark, sf001)
     batch = feed.event_time_steps(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_decode_stream_resumes_without_loss_or_doubles(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(f"{odd_dir}/feed_messages.parquet")
+    src = f"{scratch}/log"
+    first = log.filter(F.col("offset") % 2 == 0)
+    # the second landing repeats some rows of the first one exactly
+    second = log.filter(F.col("offset") % 2 == 1).unionByName(first.filter(F.col("offset") % 10 == 0))
+    first.write.parquet(src)
+    paths = dict(table_path=f"{scratch}/decoded", quarantine_path=f"{scratch}/quarantine",
+                 checkpoint_path=f"{scratch}/ck")
+    feed_source.start_decode_stream(spark, src, **paths).awaitTermination()
+    second.write.mode("append").parquet(src)
+    # the same query restarted from its checkpoint picks up only the new files
+    feed_source.start_decode_stream(spark, src, **paths).awaitTermination()
+    landed = spark.read.parquet(paths["table_path"]).select(*feed_source.DECODED_COLUMNS)
+    batch = feed_source.decoded_feed(spark, odd_dir)
+    assert landed.count() == batch.count()
+    assert landed.exceptAll(batch).count() == 0
+    quarantined = spark.read.parquet(paths["quarantine_path"])
+    assert quarantined.count() == batch.filter(~F.col("valid")).count()
