@@ -108,9 +108,15 @@ def _land_batch(table_path: str, quarantine_path: str):
         except Exception:
             has_landed = False
         if has_landed:
-            bounds = batch.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-            earlier = landed.filter(F.col("offset").between(bounds["lo"], bounds["hi"])).select(
-                "topic", "partition", "offset"
+            # Only the topic folders and offset ranges this batch touches are read back:
+            # the small range table prunes the landed table's topic partitions.
+            ranges = F.broadcast(
+                batch.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+            )
+            earlier = (
+                landed.join(ranges, ["topic", "partition"])
+                .filter(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+                .select("topic", "partition", "offset")
             )
             decoded = decoded.join(earlier, ["topic", "partition", "offset"], "left_anti")
         decoded = decoded.persist()
