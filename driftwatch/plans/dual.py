@@ -193,7 +193,7 @@ def write_drift_events_csv(events: DataFrame, path: str) -> None:
     """One CSV folder per stream with a header; streams without drifts get none."""
     (
         events.select("stream", "drift_id", "batch_id", "drift_type", "detector", F.col("event_time").alias("timestamp"))
-        .repartition("stream")
+        .repartitionByRange("stream", "drift_id")
         .write.mode("errorifexists")
         .partitionBy("stream")
         .option("header", True)

@@ -5,10 +5,12 @@ least 10 training rows per leaf) over its N features, predicting the label
 code. Training rows are the stream's archived records whose label has a code in
 the label dictionary and whose N features are all present.
 
-Every fit is an MLlib job over that stream's rows only (the stream filter is
-pushed to the scan). Fits for different streams are independent and are
-submitted concurrently from a small thread pool, so the cluster works on
-several streams at once; the number of fits is the number of catalog streams.
+Training rows and live rows are written once per session partitioned by
+stream, so every per-stream fit or scoring pass reads only its own folder and
+the total work stays proportional to the data, not to streams x data. Every
+fit is an MLlib job over that stream's rows. Fits for different streams are
+independent and are submitted concurrently from a small thread pool, so the
+cluster works on several streams at once.
 Models are saved under `<output>/<stream>/v<version>` so they can be loaded by
 stream and model version.
 """
@@ -79,6 +81,25 @@ def fit_tree(rows: DataFrame, n_features: int) -> PipelineModel:
 
 
 _SESSION_MODELS: dict[tuple[str, str], list[StreamModel]] = {}
+_SESSION_TABLES: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def by_stream(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """`rows` written once per session partitioned by `key`, read back with folder pruning."""
+    cache_key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    if cache_key not in _SESSION_TABLES:
+        path = output_dir(spark, name)
+        rows.write.partitionBy(key).parquet(path)  # each task writes its own files per key: no skewed writer
+        _SESSION_TABLES[cache_key] = spark.read.parquet(path)
+    return _SESSION_TABLES[cache_key]
+
+
+def stream_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return by_stream(spark, tables_dir, "tree_training_rows", training_rows(spark, tables_dir), "stream")
+
+
+def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return by_stream(spark, tables_dir, "tree_live_rows", valid_feed(spark, tables_dir), "topic")
 
 
 def stream_models(spark: SparkSession, tables_dir: str) -> list[StreamModel]:
@@ -86,7 +107,7 @@ def stream_models(spark: SparkSession, tables_dir: str) -> list[StreamModel]:
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key in _SESSION_MODELS:
         return _SESSION_MODELS[key]
-    rows = training_rows(spark, tables_dir)
+    rows = stream_training_rows(spark, tables_dir)
     streams = (
         read_table(spark, tables_dir, "stream_catalog").select("stream", "feature_count").orderBy("stream").collect()
     )
@@ -130,7 +151,7 @@ TRAIN_SCHEMA = T.StructType([
 
 def tree_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream: training rows, distinct classes and the tree's training accuracy."""
-    rows = training_rows(spark, tables_dir)
+    rows = stream_training_rows(spark, tables_dir)
     scored = []
     for m in stream_models(spark, tables_dir):
         train = rows.filter((F.col("stream") == m.stream) & complete(m.n_features))
@@ -154,7 +175,7 @@ PREDICT_SCHEMA = T.StructType([
 
 
 def live_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = valid_feed(spark, tables_dir)
+    live = live_rows(spark, tables_dir)
     frames = []
     for m in stream_models(spark, tables_dir):
         rows = live.filter((F.col("topic") == m.stream) & complete(m.n_features))
