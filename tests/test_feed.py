@@ -59,3 +59,18 @@ def test_decode_stream_resumes_without_loss_or_doubles(spark, odd_dir, scratch):
     assert landed.exceptAll(batch).count() == 0
     quarantined = spark.read.parquet(paths["quarantine_path"])
     assert quarantined.count() == batch.filter(~F.col("valid")).count()
+
+
+def test_late_rows_land_in_the_side_table(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from driftwatch.sources.feed import start_decode_stream, valid_feed
+
+    start_decode_stream(spark, sf001, f"{scratch}/decoded", f"{scratch}/q", f"{scratch}/dck",
+                        file_glob="feed_messages.parquet").awaitTermination()
+    feed.start_event_time_stream(spark, f"{scratch}/decoded", f"{scratch}/counts", f"{scratch}/late",
+                                 f"{scratch}/ck").awaitTermination()
+    late = spark.read.parquet(f"{scratch}/late").select("topic", "partition", "offset")
+    expected = feed.late_flags(valid_feed(spark, sf001)).filter(F.col("late")).select("topic", "partition", "offset")
+    assert late.count() == expected.count() > 0
+    assert late.exceptAll(expected).count() == 0
