@@ -36,6 +36,10 @@ def test_merge_is_idempotent(spark, sf0001, scratch):
     merge_into_archive(spark, obs, cat, path, exists=True)
     twice = spark.read.parquet(path).select(once.columns)
     expected = clean_archive(spark, sf0001)
+    import os
+
+    folders = {d for d in os.listdir(path) if d.startswith("stream=")}
+    assert len(folders) == expected.select("stream").distinct().count()
     assert twice.count() == expected.count()
     assert twice.exceptAll(expected).count() == 0
     assert expected.exceptAll(twice).count() == 0
