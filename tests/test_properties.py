@@ -90,3 +90,29 @@ def test_laws_on_random_samples(spark):
         skl, _ = _shared(spark, ref, [x + 1000 for x in ref])
         assert skl > 1
         assert not math.isnan(kl)
+
+
+def test_shared_bins_match_numpy_histogram(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(11)
+    samples = []
+    for k in range(6):
+        ref = [round(rnd.uniform(0, 10), rnd.choice([0, 1, 2, 6])) for _ in range(40)]
+        cur = [round(rnd.uniform(2, 12), rnd.choice([0, 1, 2, 6])) for _ in range(30)]
+        samples.append((f"k{k}", ref, cur))
+    samples.append(("edges", [0.2, 0.5, 0.7, 1.2, 0.3], [0.6, 0.9, 1.0]))
+    rows = [(key, REF, float(x)) for key, ref, _ in samples for x in ref] + [
+        (key, CUR, float(x)) for key, _, cur in samples for x in cur
+    ]
+    df = spark.createDataFrame(rows, "key string, side string, x double")
+    hist = shared_range_histogram(shared_range_counts(df, ["key"], ["x"], bounded=False), ["key"]).collect()
+    got = {(r.key, r.bin): (r.n_ref, r.n_cur) for r in hist}
+    for key, ref, cur in samples:
+        lo, hi = min(ref + cur), max(ref + cur)
+        want_ref, _ = np.histogram(ref, bins=10, range=(lo, hi))
+        want_cur, _ = np.histogram(cur, bins=10, range=(lo, hi))
+        assert [got[(key, b)][0] for b in range(10)] == list(want_ref), key
+        assert [got[(key, b)][1] for b in range(10)] == list(want_cur), key
