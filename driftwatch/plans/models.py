@@ -112,12 +112,18 @@ def stream_models(spark: SparkSession, tables_dir: str) -> list[StreamModel]:
         read_table(spark, tables_dir, "stream_catalog").select("stream", "feature_count").orderBy("stream").collect()
     )
     base = output_dir(spark, "stream_trees")
+    # streams with at least one complete training row (one row per stream at most)
+    nf = F.col("feature_count")
+    complete_any = F.lit(True)
+    for i, f in enumerate(FEATURES, start=1):
+        complete_any = complete_any & (F.col(f).isNotNull() | (F.lit(i) > nf))
+    trainable = {r["stream"] for r in rows.filter(complete_any).select("stream").distinct().collect()}
 
     def fit(entry) -> StreamModel | None:
         n = int(entry["feature_count"])
-        train = rows.filter((F.col("stream") == entry["stream"]) & complete(n))
-        if train.limit(1).count() == 0:
+        if entry["stream"] not in trainable:
             return None
+        train = rows.filter((F.col("stream") == entry["stream"]) & complete(n))
         model = fit_tree(train, n)
         path = f"{base}/{entry['stream']}/v{MODEL_VERSION}"
         model.write().save(path)
