@@ -90,7 +90,8 @@ def _monitor_fn(kind: str):
             out.append({**run_step(topic, trial, trial["pending"]), "final": False})
         st["buffer"] = unsealed
         state.update((json.dumps(st),))
-        yield pd.DataFrame(out, columns=["topic", "step", *names, "final"])
+        if out:
+            yield pd.DataFrame(out, columns=["topic", "step", *names, "final"])
 
     return fn
 
