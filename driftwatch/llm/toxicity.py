@@ -38,8 +38,8 @@ SAMPLE_TOXIC = 4000
 SAMPLE_CLEAN = 8000
 LEXICON_SIZE = 5000
 STEM_LENGTHS = range(4, 10)
-LEAST_DOCS = 5  # toxic documents a lexicon entry must explain
-EXPLANATIONS = 3  # entries wanted for each toxic document
+LEAST_DOCS = 3  # toxic documents a lexicon entry must explain
+EXPLANATIONS = 8  # entries wanted for each toxic document
 CACHED_WORDS = 1_000_000
 CUT = 0.62  # a clause scores 0.5 at this share of the strongest entry's weight
 
