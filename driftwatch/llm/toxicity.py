@@ -40,7 +40,7 @@ LEXICON_SIZE = 5000
 STEM_LENGTHS = range(4, 10)
 LEAST_DOCS = 3  # toxic documents a lexicon entry must explain
 EXPLANATIONS = 8  # entries wanted for each toxic document
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 CUT = 0.62  # a clause scores 0.5 at this share of the strongest entry's weight
 
 OTHER, END, TARGET, NEGATION, REPORT, THREAT, INSULT, QUOTED, DENIED, AIMED, MENACE = range(11)
