@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftwatch.session import ensure_checkpoint_dir, shared_dir, ship_package
 
 # Rows per Arrow batch handed to Python. Texts can be long, so batches stay small.
-BATCH_ROWS = 1000
+BATCH_ROWS = 200
 
 
 def prepare(spark: SparkSession) -> None:

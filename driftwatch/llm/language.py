@@ -27,7 +27,7 @@ DISCOUNT = 0.75
 SAMPLE_DOCS = 1000
 SAMPLE_WORDS = 40_000
 LONGEST_WORD = 64
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 UNDETERMINED = "und"
 # A text is rejected beyond the calibration texts' 99.9 % quantile plus this many nats per character.
 REJECT_MARGIN = 1.0

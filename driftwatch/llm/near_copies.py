@@ -28,7 +28,7 @@ LEAST_DEPTH = 3  # values two neighbours must share
 NEIGHBOURS = 4  # rows looked at after each row of an order
 _VALUE = 4  # bytes of a MinHash value
 _KEY = DEPTH * _VALUE
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 
 _rng = np.random.default_rng(20240229)
 _MULTIPLY = _rng.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | np.uint32(1)

@@ -25,7 +25,7 @@ CAPACITY = 4096
 END_ID = 2
 POOL = 2048  # remainders waiting in a task before windows are packed
 OUTPUT_BYTES = 16 << 20
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 TOKENIZER = "word_bpe_49k.json"
 
 SCHEMA = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

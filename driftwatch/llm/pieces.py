@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from driftwatch.llm.common import prepare, table
 
 MARK = "▁"
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 CACHED_PAIRS = 500_000
 MODEL = "piece_bpe_32k.model"
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")

@@ -28,7 +28,7 @@ LENGTH = 400
 GRAM = 64
 # Different blocks around one anchor that a task compares; larger groups are spread window by window.
 GROUP_BLOCKS = 2000
-_CHUNK = 2 << 20  # bytes hashed at once
+_CHUNK = 1 << 19  # bytes hashed at once
 _PLACE = np.uint64((1 << 24) - 1)
 
 _rng = np.random.default_rng(20240301)

@@ -40,7 +40,7 @@ LEXICON_SIZE = 5000
 STEM_LENGTHS = range(4, 10)
 LEAST_DOCS = 3  # toxic documents a lexicon entry must explain
 EXPLANATIONS = 8  # entries wanted for each toxic document
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 CUT = 0.62  # a clause scores 0.5 at this share of the strongest entry's weight
 
 OTHER, END, TARGET, NEGATION, REPORT, THREAT, INSULT, QUOTED, DENIED, AIMED, MENACE = range(11)
@@ -200,13 +200,19 @@ def _features(text: str) -> set[str]:
 
 
 def _count_features(wanted) -> callable:
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"feature": pa.array(list(counts), pa.string()), "docs": pa.array(list(counts.values()), pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 found = _features(text)
                 counts.update(found if wanted is None else found & wanted.value)
-        yield pa.RecordBatch.from_pydict({"feature": pa.array(list(counts), pa.string()), "docs": pa.array(list(counts.values()), pa.int64())})
+            if len(counts) > CACHED_WORDS:
+                yield rows(counts)
+                counts.clear()
+        yield rows(counts)
 
     return count
 
