@@ -34,7 +34,7 @@ NORMALISE_HISTORY = 100
 WARNING_LEVEL = 0.05
 LATCH_RELEASE = 0.8  # a latched warning clears below this fraction of the warning level
 TREND_WINDOW = 10
-ARCHIVE_START = "2026-02-01 00:00:00"
+ARCHIVE_START = 1_769_904_000_000_000  # 1 February 2026 00:00 UTC in microseconds
 STEP_ROWS = 100
 
 INITIAL_SIZE, MIN_SIZE, MAX_SIZE = 500, 200, 2000
@@ -59,7 +59,7 @@ def weekly_column_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (stream, week 1..3, column): scores of week w against week w-1."""
     archive = with_feature_count(archive_table(spark, tables_dir), read_table(spark, tables_dir, "stream_catalog"))
     day = F.floor(
-        (F.unix_micros("event_time") - F.unix_micros(F.to_timestamp(F.lit(ARCHIVE_START)))) / F.lit(86_400_000_000)
+        (F.unix_micros("event_time") - F.lit(ARCHIVE_START)) / F.lit(86_400_000_000)
     )
     week = F.floor(day / 7).cast("int")
     rows = archive.select("stream", "_nf", week.alias("_w"), *FEATURES, "cl")

@@ -38,6 +38,12 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that `path` names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.functions.numbers import finite_decimal, whole_number
-from driftwatch.session import output_dir, shared_per_session
+from driftwatch.session import output_dir, path_exists, shared_per_session
 from driftwatch.sources.archive import FEATURES
 from driftwatch.sources.tables import read_table
 
@@ -39,27 +39,30 @@ PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in FEATURES]
     + [T.StructField("cl", T.StringType()), T.StructField("_corrupt", T.StringType())]
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "ts", "valid", *FEATURES, "cl"]
 
 
+def _parsed(value: F.Column) -> F.Column:
+    """The payload and an empty object as one JSON array.
+
+    The reader stops after the first value of a text. In the array it has to go on, so
+    anything before or after the payload's object changes the number of items or fails.
+    """
+    text = F.concat(F.lit("["), value.cast("string"), F.lit(",{}]"))
+    return F.from_json(text, T.ArrayType(PAYLOAD_SCHEMA), JSON_OPTIONS)
+
+
 def _object_check(value: F.Column, parsed: F.Column) -> F.Column:
-    text = F.trim(value.cast("string"))
-    return (
-        value.isNotNull()
-        & F.is_valid_utf8(value)
-        & text.startswith("{")
-        & text.endswith("}")
-        & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
-    )
+    starts = F.btrim(value.cast("string"), F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(F.is_valid_utf8(value) & starts & (F.size(parsed) == 2), F.lit(False))
 
 
 def payload_is_object(value_col: str = "value") -> F.Column:
-    """True when the binary value is UTF-8 text holding one JSON object."""
+    """True when the binary value is UTF-8 text holding exactly one JSON object."""
     value = F.col(value_col)
-    return _object_check(value, F.from_json(value.cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS))
+    return _object_check(value, _parsed(value))
 
 
 def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -71,8 +74,8 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
         messages = messages.dropDuplicates(["topic", "partition", "offset"])
     parsed = messages.select(
         "topic", "partition", "offset", F.col("timestamp").alias("ts"), "value",
-        F.from_json(F.col("value").cast("string"), PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_p"),
-    ).withColumn("valid", _object_check(F.col("value"), F.col("_p")))
+        _parsed(F.col("value")).alias("_items"),
+    ).withColumn("valid", _object_check(F.col("value"), F.col("_items"))).withColumn("_p", F.get("_items", F.lit(0)))
     valid = F.col("valid")
     return parsed.select(
         "topic", "partition", "offset", "ts", "valid",
@@ -102,12 +105,8 @@ def _land_batch(table_path: str, quarantine_path: str):
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_messages(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        try:
+        if path_exists(spark, table_path):
             landed = spark.read.parquet(table_path).filter(F.col("batch_id") < batch_id)
-            has_landed = True
-        except Exception:
-            has_landed = False
-        if has_landed:
             # Only the topic folders and offset ranges this batch touches are read back:
             # the small range table prunes the landed table's topic partitions.
             ranges = F.broadcast(
