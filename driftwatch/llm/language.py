@@ -181,7 +181,7 @@ def _identifier(model):
                 rows = np.arange(len(cache), need)
                 scores[rows] = 0
                 lettered = np.fromiter((bool(p) for p in plain), bool, len(plain))
-                known = [p for p in plain if p]
+                known = [p for p in plain if p and width]
                 for start in range(0, len(known), 50_000):
                     part = known[start:start + 50_000]
                     at = rows[lettered][start:start + 50_000]
