@@ -71,21 +71,29 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
 def reachable(candidates: DataFrame) -> DataFrame:
     """The (file, at) of candidates (file, at, next) that a chain of `next` offsets reaches from offset 0.
 
-    After k passes every record within 2**k links of the start is known and each
-    jump spans 2**k links.
+    Candidates that follow each other without a gap form a run, which a chain can only
+    leave at its end. Pointer jumping goes from run to run: after k passes every entry
+    within 2**k runs of the start is known. Files without false records are one run.
     """
-    jumps = candidates.select("file", "at", "next")
-    known = candidates.filter("at = 0").select("file", "at").distinct()
+    in_file = Window.partitionBy("file").orderBy("at")
+    broken = F.coalesce(F.lag("next").over(in_file) != F.col("at"), F.lit(True)).cast("int")
+    rows = candidates.select("file", "at", "next", broken.alias("broken")).withColumn("run", F.sum("broken").over(in_file))
+    exits = rows.groupBy("file", "run").agg(F.max_by("next", "at").alias("exit"))
+    rows = stored(rows.join(exits, ["file", "run"]).select("file", "at", "run", "exit"), "archive-runs")
+    places = rows.select("file", "at", "run")
+    jumps = rows.select("file", "at", "exit")
+    known = places.filter("at = 0")
     count = known.count()
-    places = candidates.select("file", "at")
     while True:
-        ahead = known.join(jumps, ["file", "at"]).select("file", F.col("next").alias("at")).join(places, ["file", "at"], "left_semi")
-        known = stored(known.unionByName(ahead).distinct(), "archive-known")
+        ahead = known.join(jumps, ["file", "at"]).select("file", F.col("exit").alias("at")).join(places, ["file", "at"])
+        known = stored(known.unionByName(ahead).distinct(), "archive-entries")
         if (now := known.count()) == count:
-            return known
+            break
         count = now
-        further = jumps.select("file", F.col("at").alias("next"), F.col("next").alias("beyond"))
-        jumps = stored(jumps.join(further, ["file", "next"]).select("file", "at", F.col("beyond").alias("next")), "archive-jumps")
+        further = jumps.select("file", F.col("at").alias("exit"), F.col("exit").alias("beyond"))
+        jumps = stored(jumps.join(further, ["file", "exit"]).select("file", "at", F.col("beyond").alias("exit")), "archive-jumps")
+    entries = known.groupBy("file", "run").agg(F.min("at").alias("entry"))
+    return places.join(entries, ["file", "run"]).filter("at >= entry").select("file", "at")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
