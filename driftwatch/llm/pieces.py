@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from driftwatch.llm.common import prepare, table
 
 MARK = "▁"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000  # words of each of two generations
 CACHED_PAIRS = 500_000
 MODEL = "piece_bpe_32k.model"
 _MARKED = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -43,8 +43,8 @@ class PieceModel:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(size) if model.is_byte(i)}
         ends: dict[str, set[int]] = {}
         for piece in self.ids:
-            ends.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {end: sorted(n) for end, n in ends.items()}  # lengths of the pieces with these last characters
+            ends.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths = {end: sorted(n, reverse=True) for end, n in ends.items()}  # lengths of the pieces with these last characters
         self.merges = merges
         self.unknown = model.unk_id()
         self.texts = [b""] * size
@@ -52,8 +52,11 @@ class PieceModel:
             self.texts[i] = piece.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
+        self.coded = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.tails: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces that repeated merging gives: the best-scored neighbours first, the leftmost of equals."""
@@ -76,10 +79,25 @@ class PieceModel:
             self.pairs[before, piece] = known
         return known
 
+    def lengths_at(self, tail: str) -> list[int]:
+        """Lengths of the pieces that may end in a word at these up to three characters, the longest first."""
+        known = self.tails.get(tail)
+        if known is None:
+            known = [n for i in range(len(tail)) for n in self.lengths.get(tail[i:], ())]
+            if len(self.tails) > CACHED_PAIRS:
+                self.tails.clear()
+            self.tails[tail] = known
+        return known
+
     def learn(self, words: set[str]) -> None:
-        """Encode the words not known yet, in sorted order with shared forward states."""
+        """Encode the words not known yet, in sorted order with shared forward states.
+
+        A full cache becomes the older generation, from which words still in use are taken over.
+        """
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            self.words, self.older = {}, self.words
+        for word in words.difference(self.words).intersection(self.older):
+            self.words[word] = self.older[word]
         states: list[tuple[float, int, str]] = [(0.0, 0, "")]  # by prefix length: score, start of the last piece, the piece
         last = ""
         for word in sorted(words.difference(self.words)):
@@ -96,30 +114,34 @@ class PieceModel:
 
     def _state(self, states: list[tuple[float, int, str]], word: str, end: int) -> tuple[float, int, str]:
         best = None
-        for length in (*self.lengths.get(word[end - 1], ()), *(self.lengths.get(word[end - 2:end], ()) if end > 1 else ())):
+        for length in self.lengths_at(word[max(0, end - 3):end]):
             start = end - length
-            piece = word[start:end] if start >= 0 else ""
-            if piece not in self.ids:
+            if start < 0:
                 continue
-            score, _, before = states[start]
-            if self.merges and not self.may_follow(before, piece):
+            piece = word[start:end]
+            score = self.scores.get(piece)
+            if score is None:
                 continue
-            if best is None or score + self.scores[piece] > best[0]:
-                best = (score + self.scores[piece], start, piece)
+            before = states[start]
+            if self.merges:
+                if self.may_follow(before[2], piece):
+                    return before[0] + score, start, piece  # merging gives a prefix one cut only
+            elif best is None or before[0] + score > best[0]:
+                best = (before[0] + score, start, piece)
         # A character without a piece is spelt in bytes; nothing merges with it.
         return best or (states[end - 1][0] - 100.0, end - 1, "")
 
     def _ids(self, word: str, states: list[tuple[float, int, str]]) -> bytes:
-        found: list[list[int]] = []
+        found: list[bytes] = []
         end = len(word)
         while end:
             _, start, piece = states[end]
-            found.append([self.ids[piece]] if piece else self._spelt(word[start:end]))
+            found.append(self.coded[piece] if piece else self._spelt(word[start:end]))
             end = start
-        return np.array([i for ids in reversed(found) for i in ids], "<i4").tobytes()
+        return b"".join(reversed(found))
 
-    def _spelt(self, char: str) -> list[int]:
-        return [self.bytes.get(b, self.unknown) for b in char.encode("utf-8", "surrogatepass")]
+    def _spelt(self, char: str) -> bytes:
+        return b"".join(self.bytes.get(b, self.unknown).to_bytes(4, "little") for b in char.encode("utf-8", "surrogatepass"))
 
     @staticmethod
     def marked(text: str | None) -> list[str]:
