@@ -51,8 +51,14 @@ def inject(archive: DataFrame) -> DataFrame:
 
 
 def inject_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive with drift planted from each stream's midpoint, in four shapes."""
-    return inject(archive_table(spark, tables_dir))
+    """The archive with drift planted from each stream's midpoint, in four shapes.
+
+    The planted changes themselves, one row per stream and scenario, are written beside
+    it: to the folder `injected_truth` of the session's output folder.
+    """
+    injected = inject(archive_table(spark, tables_dir))
+    injected_truth(injected).write.parquet(output_dir(spark, "injected_truth"))
+    return injected
 
 
 def injected_truth(injected: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def backtest(injected: DataFrame) -> DataFrame:
 
 def backtest_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both smoothed detectors at every hopping position of every injected stream."""
-    return backtest(inject_drift(spark, tables_dir))
+    return backtest(inject(archive_table(spark, tables_dir)))
 
 
 def delays(backtests: DataFrame, truth: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from driftwatch.functions.time import utc_date
 from driftwatch.operators.joins import small_side
 from driftwatch.plans.labels import dictionary
-from driftwatch.session import output_dir
+from driftwatch.session import inputs_state, output_dir
 from driftwatch.sources.archive import FEATURES, archive_table
 from driftwatch.sources.feed import valid_feed
 from driftwatch.sources.tables import read_table
@@ -80,13 +80,13 @@ def fit_tree(rows: DataFrame, n_features: int) -> PipelineModel:
     return Pipeline(stages=[assembler, tree]).fit(rows)
 
 
-_SESSION_MODELS: dict[tuple[str, str], list[StreamModel]] = {}
-_SESSION_TABLES: dict[tuple[str, str, str], DataFrame] = {}
+_SESSION_MODELS: dict[tuple, list[StreamModel]] = {}
+_SESSION_TABLES: dict[tuple, DataFrame] = {}
 
 
 def by_stream(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, key: str) -> DataFrame:
     """`rows` written once per session partitioned by `key`, read back with folder pruning."""
-    cache_key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    cache_key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), inputs_state(spark, tables_dir), name)
     if cache_key not in _SESSION_TABLES:
         path = output_dir(spark, name)
         rows.write.partitionBy(key).parquet(path)  # each task writes its own files per key: no skewed writer
@@ -104,7 +104,7 @@ def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_models(spark: SparkSession, tables_dir: str) -> list[StreamModel]:
     """Fit (once per session and folder) and save one tree per stream with training rows."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), inputs_state(spark, tables_dir))
     if key in _SESSION_MODELS:
         return _SESSION_MODELS[key]
     rows = stream_training_rows(spark, tables_dir)

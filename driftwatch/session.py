@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "driftwatch.output.dir"
 
@@ -44,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def inputs_state(spark: SparkSession, folder: str) -> tuple:
+    """Changes whenever a file under `folder` is added, removed or rewritten; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return tuple(files.agg(F.count("path"), F.sum(file)).first())
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -94,19 +102,21 @@ _SHARED: dict = {}
 
 
 def shared_per_session(fn):
-    """Compute a job's (small, per-step) result once per session and tables folder.
+    """Compute a job's (small, per-step) result once per session and state of the tables folder.
 
     Several jobs build on the same intermediate tables (step scores, flags,
     monitor logs); the first call materialises the table with a reliable
-    checkpoint and later calls in the same application reuse it.
+    checkpoint and later calls in the same application reuse it until the folder's
+    files change.
     """
     import functools
 
     @functools.wraps(fn)
     def wrapper(spark: SparkSession, tables_dir: str):
         key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), fn.__module__, fn.__qualname__)
-        if key not in _SHARED:
-            _SHARED[key] = materialize(fn(spark, tables_dir))
-        return _SHARED[key]
+        state = inputs_state(spark, tables_dir)
+        if key not in _SHARED or _SHARED[key][0] != state:
+            _SHARED[key] = state, materialize(fn(spark, tables_dir))
+        return _SHARED[key][1]
 
     return wrapper

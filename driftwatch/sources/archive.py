@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators.ordering import number_rows
-from driftwatch.session import ensure_checkpoint_dir
+from driftwatch.session import ensure_checkpoint_dir, inputs_state, output_dir
 from driftwatch.sources.tables import read_table
 
 FEATURES = ["at1", "at2", "at3", "at4", "at5", "at6"]
@@ -51,18 +51,8 @@ def clean_records(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def build_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned archive of `tables_dir`'s observations and stream catalog, built afresh."""
-    return clean_records(
-        read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "stream_catalog")
-    )
-
-
 def clean_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned archive, shared by every job of the session that reads it.
-
-    Write it with `merge_into_archive` to keep a table that later landings upsert into.
-    """
+    """The landed observations merged by record_id into the session's archive table."""
     return archive_table(spark, tables_dir)
 
 
@@ -84,21 +74,23 @@ def merge_into_archive(
     ensure_checkpoint_dir(spark)
     touched = landed.select("stream").distinct()
     if exists:
-        current = spark.read.parquet(table_path)
-        old = current.join(touched, "stream", "left_semi").select(
+        columns = landed.select("record_id", "stream", "event_time", "ingested_at", *FEATURES, "cl").schema
+        old = spark.read.schema(columns).parquet(table_path).join(touched, "stream", "left_semi").select(
             "record_id", "stream", "event_time", "ingested_at", *FEATURES, "cl"
         )
         incoming = landed.select(old.columns).unionByName(old)
     else:
         incoming = landed
-    merged = clean_records(incoming, catalog).checkpoint()
+    merged = clean_records(incoming, catalog)
+    if exists:
+        merged = merged.checkpoint()  # its input is the table that the write below replaces
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("stream")
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path)
+    return spark.read.schema(merged.schema).parquet(table_path).select(*ARCHIVE_COLUMNS)
 
 
 # DuckDB statement of the cleaned archive over tables named as in the input
@@ -127,16 +119,22 @@ clean_archive AS (
 CLEAN_ARCHIVE_SQL = f"WITH {CLEAN_ARCHIVE_CTE}\nSELECT * FROM clean_archive"
 
 
-_SESSION_ARCHIVES: dict[tuple[str, str], DataFrame] = {}
+_SESSION_ARCHIVES: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 
 
 def archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned archive, planned once per session and tables folder.
+    """The cleaned archive of `tables_dir`: a Parquet table partitioned by stream.
 
-    Numbering checkpoints the deduplicated rows, so jobs of one session that all
-    start from the archive share that materialised copy instead of rebuilding it.
+    The first call of a session writes the table to a folder of its own; later calls
+    read it, so that each job scans only the columns and streams it asks for. When the
+    landed files have changed, a new table is written beside the old one, which jobs
+    still under way may be reading.
     """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    if key not in _SESSION_ARCHIVES:
-        _SESSION_ARCHIVES[key] = build_archive(spark, tables_dir)
-    return _SESSION_ARCHIVES[key]
+    state = inputs_state(spark, tables_dir)
+    known = _SESSION_ARCHIVES.get(key)
+    if known is None or known[0] != state:
+        landed = read_table(spark, tables_dir, "observations")
+        catalog = read_table(spark, tables_dir, "stream_catalog")
+        _SESSION_ARCHIVES[key] = state, merge_into_archive(spark, landed, catalog, output_dir(spark, "archive"), exists=False)
+    return _SESSION_ARCHIVES[key][1]

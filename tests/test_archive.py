@@ -43,3 +43,21 @@ def test_merge_is_idempotent(spark, sf0001, scratch):
     assert twice.count() == expected.count()
     assert twice.exceptAll(expected).count() == 0
     assert expected.exceptAll(twice).count() == 0
+
+
+def test_a_narrow_job_scans_only_its_columns(spark, sf0001):
+    plan = clean_archive(spark, sf0001).select("seq", "at1")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<seq:bigint,at1:double>" in plan
+
+
+def test_records_landed_later_are_seen_and_a_rerun_changes_nothing(spark, sf0001, scratch):
+    obs = read_table(spark, sf0001, "observations")
+    read_table(spark, sf0001, "stream_catalog").write.parquet(f"{scratch}/stream_catalog.parquet")
+    obs.filter("event_time < '2026-02-15'").write.parquet(f"{scratch}/observations.parquet")
+    before = clean_archive(spark, scratch).count()
+    obs.write.mode("append").parquet(f"{scratch}/observations.parquet")
+    expected = clean_archive(spark, sf0001)
+    for _ in range(2):
+        after = clean_archive(spark, scratch)
+        assert before < after.count() == expected.count()
+        assert after.exceptAll(expected).count() == 0

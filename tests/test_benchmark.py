@@ -8,6 +8,15 @@ def test_inject_matches_sql(spark, odd_dir):
     assert_same(benchmark.inject_drift(spark, odd_dir), duck(odd_dir).sql(benchmark.INJECT_DRIFT_SQL).df())
 
 
+def test_one_planted_change_per_stream_and_scenario(spark):
+    features = {f"at{i}": float(i) for i in range(1, 7)}
+    rows = [{"stream": s, "record_id": 10 * k + i, "seq": i, "cl": "0", **features} for k, (s, n) in enumerate([("a", 5), ("b", 8)]) for i in range(n)]
+    truth = benchmark.injected_truth(benchmark.inject(spark.createDataFrame(rows))).collect()
+    assert sorted((r.stream, r.drift_type, r.change_point) for r in truth) == sorted(
+        (s, shape, p) for s, p in [("a", 2), ("b", 4)] for shape in ["sudden", "gradual", "incremental", "none"]
+    )
+
+
 STAGES = [
     (benchmark.backtest_detector, "SELECT * FROM fired"),
     (benchmark.detection_delay, "SELECT * FROM delay_rows"),
