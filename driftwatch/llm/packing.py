@@ -25,7 +25,7 @@ CAPACITY = 4096
 END_ID = 2
 POOL = 2048  # remainders waiting in a task before windows are packed
 OUTPUT_BYTES = 16 << 20
-CACHED_WORDS = 100_000
+CACHED_WORDS = 200_000  # words of each of two generations
 TOKENIZER = "word_bpe_49k.json"
 
 SCHEMA = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -40,11 +40,18 @@ class WordTokens(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
-        """Tokenise the words not known yet, in one call."""
+        """Tokenise the words not known yet, in one call.
+
+        A full cache becomes the older generation, from which words still in use are taken over.
+        """
         if len(self) > CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
+        for word in words.difference(self).intersection(self.older):
+            self[word] = self.older[word]
         new = list(words.difference(self))
         for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
