@@ -3,15 +3,18 @@
 Every text becomes its set of word shingles. Texts with equal sets form one
 class, so copies are never compared. Each class gets one MinHash key per tree;
 sorting a tree's keys puts classes with long common prefixes side by side. A class
-takes its nearest rows in every order as candidates: in thin regions those reach
-down to the shortest useful prefix, in crowded regions only the deepest matches
-remain. Candidates are confirmed on the full shingle sets and confirmed links are
-joined to components.
+is first compared with the nearest of its neighbours in these orders, which settles
+most groups. Then all classes that share a region, the shortest useful prefix of a
+tree's key, are compared with each other unless they are in one group already;
+crowded regions are split into pairs of blocks over many tasks. Links are confirmed
+on the full shingle sets and joined to components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ from driftwatch.llm.components import connected_components
 TREES = 16
 DEPTH = 8  # MinHash values in a tree's key
 LEAST_DEPTH = 3  # values two neighbours must share
-NEIGHBOURS = 4  # rows looked at after each row of an order
+NEIGHBOURS = 4  # rows of an order after each row among which its first partner is sought
+BLOCK_SHINGLES = 250_000  # shingles of a region's texts that one side of a comparison holds on average
 _VALUE = 4  # bytes of a MinHash value
 _KEY = DEPTH * _VALUE
 CACHED_WORDS = 100_000
@@ -176,6 +180,63 @@ def _fetch(size: int):
     return fetch
 
 
+def joining_links(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between different `groups` of sets that join them as the links of all pairs would."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(times)
+    groups = np.unique(groups, return_inverse=True)[1]
+    # The original of many copies holds the most common shingles. With it first, few comparisons are left.
+    common = np.add.reduceat(times[shingle], starts) / sizes
+    links: list[tuple[int, int]] = []
+    for i in np.argsort(-common, kind="stable")[:-1]:
+        if (groups == groups[i]).all():
+            break
+        own = shingle[starts[i]:starts[i] + sizes[i]]
+        both = np.bincount(np.concatenate([holders[ends[k] - times[k]:ends[k]] for k in own]), minlength=len(sets))
+        near = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (groups != groups[i]))
+        joined, first = np.unique(groups[near], return_index=True)
+        links += [(int(i), int(near[j])) for j in first]
+        groups[np.isin(groups, joined)] = groups[i]
+    return links
+
+
+def _compare(size: int, percent: int):
+    """Links inside each block pair; rows (key, class, part, text) arrive sorted by key."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, group in groupby(rows, itemgetter(0)):
+            names, parts, texts = zip(*(r[1:] for r in group))  # at most two blocks
+            links = joining_links(shingle_sets(texts, size, hashes), np.array(parts), percent)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([names[k[i]] for k in links], pa.binary()) for i in (0, 1)], names=["a", "b"])
+
+    return compare
+
+
+def region_links(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of (class, component, n_shingles, trees) rows wherever classes share a region."""
+    region = [F.xxhash64(F.lit(t), F.substring("trees", t * _KEY + 1, LEAST_DEPTH * _VALUE)) for t in range(TREES)]
+    spots = classes.select(F.explode(F.array(*region)).alias("region"), "class", F.xxhash64("component").alias("part"), "n_shingles")
+    shared = spots.groupBy("region").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.sum("n_shingles").alias("size"),
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("members"),
+    ).filter("low < high")
+    # Trees often bring the same classes together; one of those regions is enough.
+    shared = shared.groupBy("members", "n", "size").agg(F.min("region").alias("region"))
+    blocks = shared.select("region", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = spots.join(blocks, "region").withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    # Block i meets every other block; the rows of a pair are compared within their blocks too.
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
+    placed = placed.select("*", F.explode(F.when(F.col("blocks") == 1, F.array("own")).otherwise(others)).alias("met"))
+    keyed = placed.select(F.concat_ws("/", "region", F.least("own", "met"), F.greatest("own", "met")).alias("key"), "class", "part")
+    keyed = keyed.join(texts, "class").select("key", "class", "part", "text")
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(size, percent), "a binary, b binary")
+
+
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group (doc_id, text) rows whose shingle sets have a Jaccard similarity of at least `percent` %.
 
@@ -188,27 +249,26 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.mapInArrow(_sign(size), f"doc_id {kind}, n_shingles long, class binary, trees binary"), "signatures")
-    classes = signed.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.min("trees").alias("trees"))
+    classes = signed.filter("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("first_id"), F.min("trees").alias("trees"), F.min("n_shingles").alias("n_shingles")
+    )
     classes = stored(classes, "classes")
     pairs = stored(candidates(classes.select("class", "trees")), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "first_id"), "class")
     texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("class", "text")
     texts = stored(texts.mapInArrow(_fetch(size), "class binary, text string").dropDuplicates(["class"]), "candidate-texts")
 
-    def confirmed(some: DataFrame) -> DataFrame:
-        sides = some.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a binary, b binary")
-
     # Each class first tries its most promising partner. That settles most groups, and
     # a pair inside one component needs no further look.
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("depth", "a")).alias("a"))
-    links = stored(confirmed(best), "links")
+    sides = best.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    links = sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a binary, b binary")
+    links = stored(links, "links")
     group = connected_components(links)
-    open_ = pairs.join(best, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        open_ = open_.join(group.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-    open_ = open_.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b"))
-    group = connected_components(links.unionByName(confirmed(open_)))
+    # Every class that shares a region has a neighbour in it, so `texts` holds all that can still be linked.
+    near = classes.join(texts.select("class"), "class").join(group, F.col("class") == F.col("node"), "left")
+    near = near.select("class", F.coalesce("component", "class").alias("component"), "n_shingles", "trees")
+    group = connected_components(links.unionByName(region_links(near, texts, size, percent)))
 
     member = classes.join(group, F.col("class") == F.col("node"), "left").select("class", "first_id", F.coalesce("component", "class").alias("component"))
     least = member.groupBy("component").agg(F.min("first_id").alias("component_id"))

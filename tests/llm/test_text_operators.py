@@ -56,6 +56,22 @@ def test_near_copy_groups_match_all_pairs(docs, rows):
     assert kept.columns == docs.columns and kept.count() < docs.count()
 
 
+@pytest.mark.parametrize("block_shingles", [250_000, 5_000])
+def test_copies_that_resemble_only_their_original_join_it(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block_shingles)
+    rng = random.Random(6)
+    original = [f"w{i}" for i in range(203)]
+    texts = [original]
+    for i in range(150):
+        copy = list(original)
+        for k in range(5):
+            copy[40 * k + rng.randint(4, 35)] = f"changed{i}x{k}"
+        texts.append(copy)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(999, prose(rng, "xa", 100))]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: 0 for i in range(151)} | {999: 999}
+
+
 @pytest.mark.parametrize("group_blocks", [2000, 1])
 def test_repeated_strings_match_a_search_for_every_window(docs, rows, group_blocks):
     length, texts = 120, [t.encode() for _, t in rows]
