@@ -26,6 +26,9 @@ from driftwatch.llm.deep_shallow import sort_strings
 
 LENGTH = 400
 GRAM = 64
+PASSAGE_WORDS = 51  # a passage of so many words may stand in one place only
+GRAM_WORDS = 10
+_CODE = 4  # bytes that stand for a word
 # Different blocks around one anchor that a task compares; larger groups are spread window by window.
 GROUP_BLOCKS = 2000
 _CHUNK = 1 << 19  # bytes hashed at once
@@ -244,35 +247,82 @@ def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [tuple(r) for r in out]
 
 
-def _remove(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last.
+
+    Words are runs of anything but ASCII white space. Characters from U+3000 to U+9FFF
+    each begin a word, as Chinese and Japanese put no blanks between words.
+    """
+    codes = np.frombuffer(text, np.uint8)
+    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    after_blank = np.concatenate([[True], blank[:-1]])[:len(codes)]
+    starts = np.flatnonzero(~blank & (after_blank | ((codes >= 0xE3) & (codes <= 0xE9))))
+    blanks = np.append(np.flatnonzero(blank), len(codes))
+    ends = np.minimum(blanks[np.searchsorted(blanks, starts)], np.append(starts[1:], len(codes))[:len(starts)])
+    return starts, ends
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the hashes of its words, _CODE bytes each."""
+    for batch in batches:
+        codes = [(Hashes(t).of(*word_bounds(t)) >> np.uint64(32)).astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], names=["text_key", "bytes"])
+
+
+def _text_runs(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The bytes of `text` that runs over its word codes stand for; words touched in part stay."""
+    if not runs:
+        return []
+    starts, ends = word_bounds(text)
+    words = [(-(-a // _CODE), min(b // _CODE, len(starts))) for a, b in runs]
+    return [(int(starts[a]), int(ends[b - 1])) for a, b in words if a < b]
+
+
+def _remove(batches: Iterator[pa.Array], by_words: bool = False) -> Iterator[pa.Array]:
     kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
     for batch in batches:
         out = []
         for row in batch.to_pylist():
             text = row["text"]
             runs = _merged([(r["start"], r["end"]) for r in row["runs"] or []])
+            if by_words:
+                runs = _text_runs(text, runs)
             edges = [0, *(x for r in runs for x in r), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append({"kept": kept, "n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(runs)})
         yield pa.array(out, kind)
 
 
-_remove.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+def _remove_words(batches):
+    return _remove(batches, by_words=True)
 
 
-def remove_repeats(docs: DataFrame, out: str, length: int = LENGTH, gram: int = GRAM, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
+for _function in (_remove, _remove_words):
+    _function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+
+
+def remove_repeats(
+    docs: DataFrame, out: str, length: int = LENGTH, gram: int = GRAM, group_blocks: int = GROUP_BLOCKS, by_words: bool = False
+) -> DataFrame:
     """Add column `out`: struct(kept bytes, n_bytes, n_removed, n_spans) to rows with a `text`.
 
     A byte goes if a string of `length` bytes around it also starts anywhere else in
     the table, the same text included. Texts are compared as UTF-8 bytes as they came
     in, never across rows; nulls are empty. Every copy of a repeated row loses its
     repeated parts. `length` must exceed `gram`. Other columns pass unchanged.
+
+    With `by_words`, `length` and `gram` count words: passages of `length` words go,
+    whatever white space lies between the words.
     """
     prepare(docs.sparkSession)
     names = {n: free_name(docs, n) for n in ("text_key", "text_bytes", "runs")}
     raw = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     keyed = docs.withColumn(names["text_key"], F.unhex(F.md5(raw)))
-    texts = keyed.select(F.col(names["text_key"]).alias("text_key"), raw.alias("bytes")).filter(F.length("bytes") >= length)
+    texts = keyed.select(F.col(names["text_key"]).alias("text_key"), raw.alias("bytes"))
+    if by_words:
+        length, gram = length * _CODE, gram * _CODE
+        texts = texts.mapInArrow(_word_codes, "text_key binary, bytes binary")
+    texts = texts.filter(F.length("bytes") >= length)
     found = texts.mapInArrow(_find_blocks(length, gram), f"text_key binary, blocks array<struct<{_BLOCK_SQL}>>")
     # Copies of a text become one row; their blocks are equal.
     found = stored(found.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.first("blocks").alias("blocks")), "blocks")
@@ -304,7 +354,7 @@ def remove_repeats(docs: DataFrame, out: str, length: int = LENGTH, gram: int =
     copied = found.filter("copies > 1").select("text_key", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(1 << 60).alias("end"))).alias("runs"))
     runs = stored(runs.unionByName(copied), "runs").toDF(names["text_key"], names["runs"])
 
-    udf = F.arrow_udf(_remove, "kept binary, n_bytes long, n_removed long, n_spans long")
+    udf = F.arrow_udf(_remove_words if by_words else _remove, "kept binary, n_bytes long, n_removed long, n_spans long")
     return keyed.join(runs, names["text_key"], "left").withColumn(
         out, udf(F.struct(raw.alias("text"), F.col(names["runs"]).alias("runs")))
     ).drop(names["text_key"], names["runs"])
@@ -319,13 +369,13 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """`docs` with repeated 400-byte strings cut out of `text`, other columns unchanged but for `n_chars`.
+    """`docs` with passages of over 50 words that also occur elsewhere cut out of `text`, other columns unchanged but for `n_chars`.
 
     Characters cut in half go too. Rows stay even if nothing of their text is left;
     null texts stay null.
     """
     found = free_name(docs, "found")
-    cut = remove_repeats(docs, found)
+    cut = remove_repeats(docs, found, PASSAGE_WORDS, GRAM_WORDS, by_words=True)
     kept = F.when(F.col(f"{found}.n_removed") > 0, _readable(F.col(f"{found}.kept"))).otherwise(F.col("text"))
     cut = cut.withColumn("text", kept)
     if "n_chars" in docs.columns:

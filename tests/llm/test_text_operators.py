@@ -90,6 +90,18 @@ def test_repeated_strings_match_a_search_for_every_window(docs, rows, group_bloc
     assert sorted((str(r["doc_id"]), r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in out.collect()) == sorted(expected)
 
 
+def test_passages_of_over_fifty_words_stay_in_no_two_texts(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(f"{rng.randrange(10 ** 4):x}" for _ in range(n))
+    long, short = words(51), words(50)
+    # Made-up texts around a passage just long enough and one just too short.
+    texts = [f"a1 {long} a2", "b1 b2\n" + long.replace(" ", "  ", 3), f"c1 {short} c2", f"d1 {short} d2", words(70), None, ""]
+    found = repeated_passages.drop_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["text"] for r in found.orderBy("doc_id").collect()] == ["a1  a2", "b1 b2\n", *texts[2:]]
+    bounds = zip(*repeated_passages.word_bounds("ab  漢字 é\n".encode()))
+    assert ["ab  漢字 é\n".encode()[a:b].decode() for a, b in bounds] == ["ab", "漢", "字", "é"]
+
+
 def test_sorting_gives_order_and_common_prefixes():
     rng = random.Random(1)
     for _ in range(200):
