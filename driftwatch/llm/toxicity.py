@@ -236,10 +236,11 @@ def learn(labelled: DataFrame, sample_toxic: int = SAMPLE_TOXIC, sample_clean: i
     """
     spark = labelled.sparkSession
     labelled = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
+    labelled = stored(labelled.select("text", "toxic").distinct(), "toxicity-labelled")
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, sample_toxic / max(1, sizes.get(1, 0))).otherwise(sample_clean / max(1, sizes.get(0, 0)))
-    sample = stored(labelled.filter(part < share).select("text", "toxic").distinct(), "toxicity-sample")
+    sample = stored(labelled.filter(part < share), "toxicity-sample")
     toxic, clean = (sample.filter(F.col("toxic") == y).select("text") for y in (1, 0))
     schema = "feature string, docs long"
     total = F.sum("docs").alias("docs")

@@ -179,6 +179,15 @@ def test_toxic_clauses_are_learned_and_the_grammar_weighs_them(spark):
     assert weigh("kill you .") > 0 == weigh("kill time .")
 
 
+def test_copies_of_toxic_texts_do_not_thin_the_sample(spark):
+    rng = random.Random(9)
+    # Made-up insults, each toxic text repeated a hundred times.
+    toxic = [(f"{prose(rng, 'xa', 6)} grobnik {prose(rng, 'xa', 3)}", 1) for _ in range(40)]
+    clean = [(prose(rng, "xa", 10), 0) for _ in range(80)]
+    model = toxicity.learn(spark.createDataFrame(toxic * 100 + clean, "text string, toxic int"), sample_toxic=40)
+    assert any("grobnik".startswith(f.rstrip("$")) for f in model.lexicon)
+
+
 def test_base_score_is_exact_and_the_model_is_a_better_guess(spark, docs, rows):
     train = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 != 2, F.lit(True))
     found = likelihood.score_documents(docs.select("doc_id", "text", train.alias("train"))).toPandas()
