@@ -278,7 +278,7 @@ def _text_runs(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]
     return [(int(starts[a]), int(ends[b - 1])) for a, b in words if a < b]
 
 
-def _remove(batches: Iterator[pa.Array], by_words: bool = False) -> Iterator[pa.Array]:
+def _without_runs(batches: Iterator[pa.Array], by_words: bool) -> Iterator[pa.Array]:
     kind = pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
     for batch in batches:
         out = []
@@ -293,8 +293,12 @@ def _remove(batches: Iterator[pa.Array], by_words: bool = False) -> Iterator[pa.
         yield pa.array(out, kind)
 
 
+def _remove(batches):
+    return _without_runs(batches, by_words=False)
+
+
 def _remove_words(batches):
-    return _remove(batches, by_words=True)
+    return _without_runs(batches, by_words=True)
 
 
 for _function in (_remove, _remove_words):
