@@ -25,13 +25,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, what: str) -> DataFrame:
+def stored(df: DataFrame, what: str, compression: str | None = None) -> DataFrame:
     """Write `df` to a fresh folder of the shared checkpoint folder and read it back.
 
     Cuts lineage, survives lost executors, and lets later readers prune columns.
+    `compression` names a Parquet codec; the session's own is used without it.
     """
     path = f"{shared_dir(df.sparkSession)}/driftwatch-llm/{what}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
