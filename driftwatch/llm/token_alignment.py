@@ -33,6 +33,7 @@ TEXTS_BYTES = 1 << 20  # texts tokenised at a time, but for single longer ones
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 COLUMNS = ["a", "b", "a_sizes", "b_sizes"]
+SIZES = ["n_a", "n_b", "n_groups"]
 SUMS = ["n_links", "n_best", "count_sum"]
 ID_BITS = 20  # a row in its batch and two ids share one 64-bit key
 ID, PAIR = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
@@ -140,9 +141,10 @@ def _joined(ids: np.ndarray, texts: list[bytes]) -> bytes:
     return b"".join(map(texts.__getitem__, ids.tolist()))
 
 
-def _lists(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """`values` cut into one list for each of `counts`."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(values.astype(np.int32)))
+def _packed(counts: np.ndarray, values: np.ndarray) -> pa.Array:
+    """One binary value of so many 32-bit numbers for each of `counts`."""
+    ends = pa.py_buffer(np.append(0, 4 * np.cumsum(counts)).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, ends, pa.py_buffer(values.astype("<u4"))])
 
 
 def _align(byte_path: str, piece_path: str):
@@ -161,7 +163,7 @@ def _align(byte_path: str, piece_path: str):
             n_a, n_b = ([len(ids) for ids in side] for side in found)
             # Both sides cut where a text ends, so the tokens up to there tell the groups up to there.
             groups = np.diff(np.searchsorted(a_sizes.cumsum(), np.cumsum(n_a), side="right"), prepend=0)
-            columns = [_lists(n_a, a), _lists(n_b, b), _lists(groups, a_sizes), _lists(groups, b_sizes)]
+            columns = [_packed(n_a, a), _packed(n_b, b), _packed(groups, a_sizes), _packed(groups, b_sizes)]
             return pa.RecordBatch.from_arrays([doc_ids, *columns], names=["doc_id", *COLUMNS])
 
         for batch in batches:
@@ -181,28 +183,31 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataF
 
     Columns: doc_id; a and b, the ids that the byte-level tokenizer gives for a blank
     and the text, and those of the piece model; a_sizes and b_sizes, how many of them
-    each group takes in turn. Null and empty texts, and texts that the tokens of
-    either side do not spell in full, have empty lists. Repeated rows stay, other
-    columns go. The paths name files that every executor can open.
+    each group takes in turn. All four are binary: unsigned little-endian 32-bit
+    numbers. Null and empty texts, and texts that the tokens of either side do not
+    spell in full, have none. Repeated rows stay, other columns go. The paths name
+    files that every executor can open.
     """
     prepare(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(_align(byte_tokenizer, piece_model), f"doc_id {kind}, " + ", ".join(f"{c} array<int>" for c in COLUMNS))
+    return docs.mapInArrow(_align(byte_tokenizer, piece_model), f"doc_id {kind}, " + ", ".join(f"{c} binary" for c in COLUMNS))
 
 
 # ---------------------------------------------------------------------------
 # Links between ids
 # ---------------------------------------------------------------------------
 
-def _flat(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in COLUMNS]
+def _numbers(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a packed column, and how many each row has."""
+    values = batch.column(name).to_pylist()
+    return np.frombuffer(b"".join(values), "<u4").astype(np.int64), np.array([len(v) // 4 for v in values], np.int64)
 
 
 def links(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every pair of tokens in a common group, some at a time: row in the batch and ids as one key, and times."""
-    a, b, n_a, n_b = _flat(batch)
-    row = np.repeat(np.arange(batch.num_rows), batch.column("a_sizes").value_lengths().to_numpy(zero_copy_only=False)) << 2 * ID_BITS
+    (a, _), (b, _), (n_a, groups), (n_b, _) = (_numbers(batch, c) for c in COLUMNS)
+    row = np.repeat(np.arange(batch.num_rows), groups) << 2 * ID_BITS
     from_a, from_b, pairs = n_a.cumsum() - n_a, n_b.cumsum() - n_b, n_a * n_b
     long = pairs > LINKS_AT_ONCE
     cut = np.diff(pairs.cumsum() // LINKS_AT_ONCE, prepend=0) > 0
@@ -254,72 +259,71 @@ def pair_documents(aligned: DataFrame) -> DataFrame:
     return counts.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
 
 
-def _weigh(pairs: Broadcast):
+def groups_text(batch: pa.RecordBatch) -> list[str]:
+    """Each row's groups as ids of both sides: `a1,a2|b1;a3|b2,b3`."""
+    (a, in_a), (b, in_b), (n_a, _), (n_b, _) = (_numbers(batch, c) for c in COLUMNS)
+    # Tokens in the order of the text, those of a group's first side before the others.
+    place_a = np.arange(len(a)) + np.repeat(n_b.cumsum() - n_b, n_a)
+    place_b = np.arange(len(b)) + np.repeat(n_a.cumsum(), n_b)
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[place_a], codes[place_b] = a * 3, b * 3
+    codes[place_a[n_a.cumsum() - 1]] += 1
+    codes[place_b[n_b.cumsum() - 1]] += 2
+    known, codes = np.unique(codes, return_inverse=True)
+    words = [f"{k // 3}{',|;'[k % 3]}" for k in known.tolist()]
+    ends = np.append(0, np.cumsum(in_a + in_b)).tolist()
+    return ["".join(map(words.__getitem__, codes[i:j].tolist()))[:-1] for i, j in pairwise(ends)]
+
+
+def _weigh(pairs: Broadcast, last: bool):
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, documents, best = pairs.value
         for batch in batches:
-            sums = np.zeros((3, batch.num_rows), np.int64)
+            sums = np.array([batch.column(c).to_numpy() for c in SUMS])
             for found, times in links(batch):
                 row, found = found >> 2 * ID_BITS, found & PAIR
-                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+                at = np.searchsorted(keys[:-1], found)
                 times = times * (keys[at] == found)
                 for total, values in zip(sums, (times, times * best[at], times * documents[at])):
                     total += np.bincount(row, values, batch.num_rows).astype(np.int64)
-            for name, values in zip(SUMS, sums):
-                values = values + batch.column(name).to_numpy(zero_copy_only=False)
-                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
-            yield batch
+            columns = {"doc_id": batch.column("doc_id")}
+            if last:
+                sizes = [_numbers(batch, c)[1] for c in ("a", "b", "a_sizes")]
+                columns |= dict(zip(SIZES, map(pa.array, sizes)))
+            else:
+                columns |= {c: batch.column(c) for c in COLUMNS}
+            columns |= dict(zip(SUMS, map(pa.array, sums)))
+            columns |= {"groups": pa.array(groups_text(batch), pa.string())} if last else {}
+            yield pa.RecordBatch.from_pydict(columns)
 
     return weigh
 
 
 def weigh_links(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of `align_texts` with n_links, n_best and count_sum.
+    """The rows of `align_texts` described, and their links weighed by `pair_documents`.
 
-    These count a row's links, those whose pair `pairs` calls the best, and add up
-    their pairs' documents. `pairs` goes to all tasks in parts of PAIRS_AT_ONCE; for
-    each further part the rows are read once more.
+    Columns: doc_id, n_a, n_b (tokens), n_groups, n_links (pairs of tokens in a common
+    group), n_best (those whose pair is a best one), count_sum (documents with the pair,
+    over all links), groups (as `groups_text`). `pairs` goes to all tasks in parts of
+    PAIRS_AT_ONCE; for each further part the rows are read once more.
     """
     spark = aligned.sparkSession
     parts = -(-pairs.count() // PAIRS_AT_ONCE) or 1
     found = aligned.withColumns({c: F.lit(0).cast("long") for c in SUMS})
+    kind = found.schema["doc_id"].dataType.simpleString()
+    described = f"doc_id {kind}, " + ", ".join(f"{c} long" for c in SIZES + SUMS) + ", groups string"
     for part in range(parts):
         some = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == part).toArrow()
-        a, b, documents = (some.column(c).to_numpy() for c in ("a", "b", "documents"))
+        a, b, documents, best = (some.column(c).to_numpy() for c in ("a", "b", "documents", "best"))
         order = np.argsort(keys := a << ID_BITS | b)
-        columns = keys[order], documents[order], some.column("best").to_numpy()[order]
-        if len(keys):
-            found = stored(found, "weighed", "zstd") if part else found
-            found = found.mapInArrow(_weigh(spark.sparkContext.broadcast(columns)), found.schema)
+        # The last key is no pair's; it takes what is larger than all others.
+        columns = np.append(keys[order], -1), np.append(documents[order], 0), np.append(best[order], False)
+        last = part == parts - 1
+        found = found.mapInArrow(_weigh(spark.sparkContext.broadcast(columns), last), described if last else found.schema)
+        found = found if last else stored(found, "weighed", "zstd")
     return found
 
 
-# ---------------------------------------------------------------------------
-# Groups as text, and the job over the documents table
-# ---------------------------------------------------------------------------
-
-def groups_text(aligned: DataFrame, name: str) -> DataFrame:
-    """Adds a column `name` with a row's groups as text: ids of both sides, `a1,a2|b1;a3|b2,b3`."""
-    def write(*columns: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_arrays(list(columns), names=COLUMNS)
-        a, b, n_a, n_b = _flat(batch)
-        # Tokens in the order of the text, those of a group's first side before the others.
-        place_a = np.arange(len(a)) + np.repeat(n_b.cumsum() - n_b, n_a)
-        place_b = np.arange(len(b)) + np.repeat(n_a.cumsum(), n_b)
-        codes = np.empty(len(a) + len(b), np.int64)
-        codes[place_a], codes[place_b] = a * 3, b * 3
-        codes[place_a[n_a.cumsum() - 1]] += 1
-        codes[place_b[n_b.cumsum() - 1]] += 2
-        known, codes = np.unique(codes, return_inverse=True)
-        words = [f"{k // 3}{',|;'[k % 3]}" for k in known.tolist()]
-        tokens = [words[k] for k in codes.tolist()]
-        ends = np.append(0, np.cumsum(sum(batch.column(c).value_lengths().to_numpy(zero_copy_only=False) for c in "ab"))).tolist()
-        return pa.array(["".join(tokens[i:j])[:-1] for i, j in pairwise(ends)], pa.string())
-
-    write.__annotations__ = {c: pa.Array for c in ("columns", "return")}
-    return aligned.withColumn(name, F.arrow_udf(write, "string")(*COLUMNS))
-
-
 def default_tokenizers() -> tuple[str, str]:
     """The byte-level tokenizer and the piece model in the folder that TOKENIZER_DIR names."""
     folder = os.environ["TOKENIZER_DIR"]
@@ -329,15 +333,9 @@ def default_tokenizers() -> tuple[str, str]:
 def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two tokenizers' ids correspond in every whole document.
 
-    Columns: doc_id, n_a, n_b (tokens), n_groups, n_links (pairs of tokens in a common
-    group), n_best (those whose pair is in as many documents as any pair of their first
-    id), count_sum (documents with the pair, over all links), groups_sha256 (of the
-    groups as text; empty without tokens).
+    The columns of `weigh_links`, with groups_sha256 (empty without tokens) for the groups.
     """
     aligned = stored(align_texts(table(spark, tables_dir, "documents"), *default_tokenizers()), "aligned", "zstd")
     found = weigh_links(aligned, stored(pair_documents(aligned), "pairs"))
-    size = lambda c: F.size(c).cast("long")
-    return groups_text(found, "groups").select(
-        "doc_id", size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"), *SUMS,
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
-    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

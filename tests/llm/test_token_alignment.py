@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from driftwatch.llm import token_alignment as alignment
@@ -74,7 +73,6 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [r["documents"] for r in alignment.pair_documents(aligned).collect()] == [3] * alignment.pair_documents(aligned).count()
     nothing = alignment.align_texts(some.filter("false"), *alignment.default_tokenizers())
     assert alignment.weigh_links(nothing, alignment.pair_documents(nothing)).count() == 0
-    assert alignment.groups_text(nothing, "groups").filter(F.col("groups") != "").count() == 0
 
 
 @pytest.mark.parametrize("steps", [1, 3, 64])
