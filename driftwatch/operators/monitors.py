@@ -25,6 +25,9 @@ from driftwatch.functions.divergence import MISSING_SHARE, N_BINS, SMOOTHING
 
 FEATURES = ["at1", "at2", "at3", "at4", "at5", "at6"]
 
+# Each column's own scores in a step log: they show which column moved.
+COLUMN_SCORES = "array<struct<column_name: string, kl: double, hellinger: double>>"
+
 
 # ---------------------------------------------------------------------------
 # Scores
@@ -102,6 +105,10 @@ def smoothed_scores(ref: np.ndarray, cur: np.ndarray) -> tuple[float, float] | N
     return kl, h
 
 
+def _column_scores(scores: dict) -> list[dict]:
+    return [{"column_name": name, "kl": kl, "hellinger": hellinger} for name, (kl, hellinger) in scores.items()]
+
+
 def _normalise(x: float, history: list[float]) -> float:
     if len(history) < 2:
         return x
@@ -225,7 +232,7 @@ HYBRID_LOG_FIELDS = [
     ("hellinger_norm", "double"), ("hybrid", "double"), ("threshold", "double"), ("drift", "boolean"),
     ("warning", "boolean"), ("drift_type", "string"), ("action", "string"), ("latched", "boolean"),
     ("window_size", "int"), ("n_ref", "long"), ("n_cur", "long"), ("ref_lo", "long"), ("ref_hi", "long"),
-    ("cur_lo", "long"), ("cur_hi", "long"),
+    ("cur_lo", "long"), ("cur_hi", "long"), ("column_scores", COLUMN_SCORES),
 ]
 
 
@@ -252,7 +259,7 @@ def hybrid_step(state: HybridState, batch: Window, s: HybridSettings) -> tuple[H
     state.ref = state.ref.newest(s.reference_cap)
     state.cur = state.cur.newest(state.size)
     ref, cur = state.ref, state.cur
-    kl, h, _ = table_scores(ref.x, ref.y, cur.x, cur.y, s.n_features)
+    kl, h, per = table_scores(ref.x, ref.y, cur.x, cur.y, s.n_features)
     kl_norm = _normalise(kl, state.kl[-s.history:])
     h_norm = _normalise(h, state.hellinger[-s.history:])
     hybrid = s.kl_weight * kl_norm + s.hellinger_weight * h_norm
@@ -268,7 +275,7 @@ def hybrid_step(state: HybridState, batch: Window, s: HybridSettings) -> tuple[H
     warning = hybrid > s.warning_level and not drift
     log.update(status="scored", kl=kl, hellinger=h, kl_norm=kl_norm, hellinger_norm=h_norm, hybrid=hybrid,
                threshold=threshold, drift=drift, warning=warning, n_ref=len(ref), n_cur=len(cur),
-               ref_lo=ref.lo, ref_hi=ref.hi, cur_lo=cur.lo, cur_hi=cur.hi)
+               ref_lo=ref.lo, ref_hi=ref.hi, cur_lo=cur.lo, cur_hi=cur.hi, column_scores=_column_scores(per))
     if drift:
         log.update(drift_type=drift_kind(state.hybrid), action="adapt")
         state.ref, state.cur = state.cur, None
@@ -301,8 +308,6 @@ class DualSettings:
     history: int = 50
     warmup: int = 10
     sd_factor: float = 1.0
-    candidate_level: float = 0.8
-    drift_level: float = 1.0
 
 
 @dataclass
@@ -313,24 +318,19 @@ class DualState:
     kl: list = field(default_factory=list)
     hellinger: list = field(default_factory=list)
     counts: dict = field(default_factory=dict)
-    candidate: dict | None = None
-    warning_mode: bool = False
     version: int = 0
 
     def dumps(self) -> str:
         return json.dumps({
             "buffer": self.buffer.to_json() if self.buffer else None, "size": self.size, "active": self.active,
-            "kl": self.kl, "hellinger": self.hellinger, "counts": list(self.counts.items()),
-            "candidate": list(self.candidate.items()) if self.candidate is not None else None,
-            "warning_mode": self.warning_mode, "version": self.version,
+            "kl": self.kl, "hellinger": self.hellinger, "counts": list(self.counts.items()), "version": self.version,
         })
 
     @staticmethod
     def loads(text: str) -> "DualState":
         d = json.loads(text)
         return DualState(
-            Window.from_json(d["buffer"]), d["size"], d["active"], d["kl"], d["hellinger"], dict(d["counts"]),
-            dict(d["candidate"]) if d["candidate"] is not None else None, d["warning_mode"], d["version"],
+            Window.from_json(d["buffer"]), d["size"], d["active"], d["kl"], d["hellinger"], dict(d["counts"]), d["version"]
         )
 
 
@@ -340,6 +340,7 @@ DUAL_LOG_FIELDS = [
     ("hellinger_drift", "boolean"), ("drift", "boolean"), ("detector", "string"), ("primary_detector", "string"),
     ("confidence", "double"), ("drift_type", "string"), ("window_size", "int"), ("model_version", "long"),
     ("prediction", "string"), ("accuracy", "double"), ("ref_lo", "long"), ("cur_lo", "long"), ("cur_hi", "long"),
+    ("column_scores", COLUMN_SCORES),
 ]
 
 
@@ -368,7 +369,11 @@ def _detect(history: list, score: float | None, s: DualSettings) -> tuple[list,
 
 
 def dual_step(state: DualState, batch: Window, s: DualSettings) -> tuple[DualState, dict]:
-    """One batch through the dual monitor."""
+    """One batch through the dual monitor.
+
+    The most confident detector that fires (KL before Hellinger) shrinks the buffer
+    for the next step. A confidence over 1 also starts a new, empty model.
+    """
     if state.active is None:
         state.active = [f for i, f in enumerate(FEATURES) if np.any(~np.isnan(batch.x[:, i]))]
     state.buffer = batch if state.buffer is None else state.buffer.append(batch)
@@ -377,53 +382,33 @@ def dual_step(state: DualState, batch: Window, s: DualSettings) -> tuple[DualSta
     prediction = _majority(state.counts)
     labelled = [y for y in batch.y if y is not None]
     accuracy = 1.0 if not labelled else sum(1 for y in labelled if y == prediction) / len(labelled)
-    if state.warning_mode and state.candidate is not None:
-        state.candidate = _fit_counts(state.candidate, batch.y)
     buf = state.buffer
     ready = len(buf) >= s.min_size
-    kl_score = h_score = None
     half = len(buf) // 2
-    if ready:
-        kls, hs = [], []
-        for f in state.active:
-            i = FEATURES.index(f)
-            scored = smoothed_scores(buf.x[:half, i], buf.x[half:, i])
-            if scored is not None:
-                kls.append(scored[0])
-                hs.append(scored[1])
-        if kls:
-            kl_score, h_score = float(np.mean(kls)), float(np.mean(hs))
+    per = {}
+    for f in state.active if ready else ():
+        i = FEATURES.index(f)
+        scored = smoothed_scores(buf.x[:half, i], buf.x[half:, i])
+        if scored is not None:
+            per[f] = scored
+    kl_score, h_score = np.mean(list(per.values()), axis=0).tolist() if per else (None, None)
     state.kl, kl, kl_thr, kl_fired = _detect(state.kl, kl_score, s)
     state.hellinger, h, h_thr, h_fired = _detect(state.hellinger, h_score, s)
-    drift = kl_fired or h_fired
-    detector = "kl" if kl_fired else ("hellinger" if h_fired else None)
-    primary, confidence = None, 0.0
-    for name, fired, score, thr in (("kl", kl_fired, kl, kl_thr), ("hellinger", h_fired, h, h_thr)):
-        if fired:
-            c = score / thr if thr > 0 else 0.0
-            if c > confidence:
-                primary, confidence = name, c
-    if primary is not None:
+    fired = {name: score / thr for name, on, score, thr in (("kl", kl_fired, kl, kl_thr), ("hellinger", h_fired, h, h_thr)) if on}
+    detector, primary = next(iter(fired), None), max(fired, key=fired.get, default=None)
+    confidence = fired.get(primary)
+    if fired:
         target = max(s.min_size, int(state.size * (1 - s.adapt_rate)))
         state.size = int(s.keep * state.size + s.move * target)
-        if confidence > s.candidate_level and not state.warning_mode:
-            state.warning_mode = True
-            state.candidate = {}
-        if confidence > s.drift_level:
-            if state.candidate is not None:
-                state.counts = state.candidate
-                state.candidate = None
-                state.warning_mode = False
-            else:
-                state.counts = {}
-            state.version += 1
+        if confidence > 1:
+            state.counts, state.version = {}, state.version + 1
     log = {
         "n_buffer": len(buf), "ready": ready, "kl": kl, "kl_threshold": kl_thr, "kl_drift": kl_fired,
-        "hellinger": h, "hellinger_threshold": h_thr, "hellinger_drift": h_fired, "drift": drift,
-        "detector": detector, "primary_detector": primary, "confidence": confidence if primary else None,
+        "hellinger": h, "hellinger_threshold": h_thr, "hellinger_drift": h_fired, "drift": bool(fired),
+        "detector": detector, "primary_detector": primary, "confidence": confidence,
         "drift_type": {"kl": "sudden", "hellinger": "gradual/incremental"}.get(detector),
         "window_size": state.size, "model_version": state.version, "prediction": prediction,
         "accuracy": accuracy, "ref_lo": buf.lo if ready else None, "cur_lo": buf.lo + half if ready else None,
-        "cur_hi": buf.hi,
+        "cur_hi": buf.hi, "column_scores": _column_scores(per),
     }
     return state, log

@@ -66,9 +66,10 @@ def tag_window_halves(records: DataFrame, key: str, features: Sequence[str] = FE
     """Tag each record with every ready window (step) holding it and its half there.
 
     A record of step t sits in the windows of steps t and t+1, and also in the
-    last step's window when it is among the key's newest 200 records.
+    last step's window when it is among the key's newest 200 records. `records` may
+    lack a key's oldest rows; then the windows that reach into them are incomplete.
     """
-    sizes = small_side(records.groupBy(key).agg(F.count(F.lit(1)).alias("m")))
+    sizes = small_side(records.groupBy(key).agg((F.max("seq") + 1).alias("m")))
     rows = records.select(key, "seq", *features).join(sizes, key)
     t = F.floor(F.col("seq") / STEP_ROWS).cast("long")
     last = F.floor((F.col("m") - 1) / STEP_ROWS).cast("long")

@@ -1,99 +1,59 @@
-"""The closed-loop hybrid and dual monitors as stateful Structured Streaming queries.
-
-Live valid rows are grouped by topic; each topic's checkpointed state holds the
-monitor state of `operators.monitors` (bounded windows and score histories),
-the rows of the step being filled and the rows not yet sealed by the
-watermark. Sealed rows are numbered in arrival order and cut into steps of the
-topic's catalog `step_rows`; every completed step goes through the same pure
-transition as the batch replay and is emitted as a final log row. The step
-still filling up is run on a copy of the state and emitted as provisional,
-exactly as `streaming.live` does, so the log read back equals the batch replay
-of the same rows once the log is consumed.
+"""The closed-loop hybrid and dual monitors as Structured Streaming queries.
+
+A drift changes what a monitor compares next, so a late row may change the state of
+the monitor and with it every later step. The stream therefore saves each topic's
+state before every 64th step. A trigger rolls its topics back to the last state saved
+before their first changed step and replays them from there with the same transition
+as the batch replay. The newest log equals the batch replay of the same rows, whatever
+the triggers' sizes and the order of the rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from driftwatch.operators.monitors import (
-    DUAL_LOG_FIELDS, FEATURES, HYBRID_LOG_FIELDS, DualSettings, DualState, HybridSettings, HybridState, Window,
-    dual_step, hybrid_step,
-)
-from driftwatch.session import output_dir, ship_package
+
+from driftwatch.operators.joins import small_side
+from driftwatch.plans.monitors import DUAL_DEFAULT_WINDOW, HYBRID_DEFAULT_WINDOW, replay_from
+from driftwatch.session import output_dir
+from driftwatch.sources.archive import DEFAULT_STEP_ROWS, FEATURES
 from driftwatch.sources.feed import start_decode_stream
 from driftwatch.sources.tables import read_table
-from driftwatch.streaming.live import DECODED_SCHEMA, LATENESS, STATE_SCHEMA, _records, _split, read_live_result
-
-DEFAULTS = {"hybrid": 500, "dual": 200}
-
-
-def _out_schema(kind: str) -> T.StructType:
-    fields = HYBRID_LOG_FIELDS if kind == "hybrid" else DUAL_LOG_FIELDS
-    parsed = T._parse_datatype_string(", ".join(f"{n} {t}" for n, t in fields))
-    return T.StructType(
-        [T.StructField("topic", T.StringType()), T.StructField("step", T.LongType())]
-        + list(parsed.fields) + [T.StructField("final", T.BooleanType())]
-    )
-
-
-def _monitor_fn(kind: str):
-    names = [n for n, _ in (HYBRID_LOG_FIELDS if kind == "hybrid" else DUAL_LOG_FIELDS)]
-    cls, step_fn = (HybridState, hybrid_step) if kind == "hybrid" else (DualState, dual_step)
-
-    def settings(st: dict):
-        if kind == "hybrid":
-            return HybridSettings(n_features=st["nf"], window_size=st["ws"])
-        return DualSettings(window_size=st["ws"])
-
-    def run_step(topic: str, st: dict, rows: list) -> dict:
-        monitor = cls.loads(st["monitor"])
-        x = np.array([[np.nan if v is None else v for v in r[3]] for r in rows], dtype=np.float64)
-        batch = Window(st["m"] - len(rows), st["m"], x.reshape(len(rows), len(FEATURES)), [r[4] for r in rows])
-        monitor, log = step_fn(monitor, batch, settings(st))
-        st["monitor"] = monitor.dumps()
-        return {"topic": topic, "step": (st["m"] - 1) // st["rows_per_step"], **log}
-
-    def advance(topic: str, st: dict, rows: list) -> list:
-        out = []
-        for r in rows:
-            st["pending"].append(r)
-            st["m"] += 1
-            if len(st["pending"]) == st["rows_per_step"]:
-                out.append(run_step(topic, st, st["pending"]))
-                st["pending"] = []
-        return out
-
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        topic = key[0]
-        frames = list(pdfs)
-        meta = frames[0].iloc[0] if frames and len(frames[0]) else None
-        if state.exists:
-            st = json.loads(state.get[0])
+from driftwatch.streaming.revisions import Revision, read_steps, start_revising
+
+DEFAULTS = {"hybrid": HYBRID_DEFAULT_WINDOW, "dual": DUAL_DEFAULT_WINDOW}
+STATE_STEPS = 64  # a topic's state is saved before every step that this divides
+
+
+def revise_monitor(kind: str, catalog: DataFrame, state_steps: int = STATE_STEPS):
+    """The `kind` ("hybrid" or "dual") monitor on the changed part of each topic."""
+    settings = small_side(catalog.select(
+        F.col("stream").alias("topic"), F.col("feature_count").alias("_nf"), F.col("window_size").alias("_ws"),
+        F.col("step_rows").alias("_step_rows"),
+    ))
+
+    def with_settings(rows: DataFrame) -> DataFrame:
+        return rows.join(settings, "topic", "left").fillna({"_nf": len(FEATURES), "_ws": DEFAULTS[kind], "_step_rows": DEFAULT_STEP_ROWS})
+
+    def revise(revision: Revision) -> None:
+        changed = with_settings(revision.changed).withColumn("first", F.floor(F.col("position") / F.col("_step_rows")))
+        states = revision.earlier_steps("states")
+        if states is None:
+            starts = changed.select("topic", F.lit(0).cast("long").alias("position"))
         else:
-            ws = int(meta["_ws"])
-            fresh = HybridState(size=ws) if kind == "hybrid" else DualState(size=ws)
-            st = {"m": 0, "pending": [], "nf": int(meta["_nf"]), "ws": ws, "rows_per_step": int(meta["_step_rows"]),
-                  "monitor": fresh.dumps()}
-        sealed, unsealed = _split(st, _records(iter(frames)), state.getCurrentWatermarkMs())
-        out = [{**row, "final": True} for row in advance(topic, st, sealed)]
-        trial = json.loads(json.dumps(st))
-        out += [{**row, "final": False} for row in advance(topic, trial, unsealed)]
-        if trial["pending"]:
-            out.append({**run_step(topic, trial, trial["pending"]), "final": False})
-        st["buffer"] = unsealed
-        state.update((json.dumps(st),))
-        if out:
-            yield pd.DataFrame(out, columns=["topic", "step", *names, "final"])
-
-    return fn
+            states = states.join(changed.select("topic", "first"), "topic").filter(F.col("step") <= F.col("first"))
+            states = states.groupBy("topic").agg(F.max_by("state", "step").alias("state"), F.max("step").alias("step"))
+            starts = changed.join(states.select("topic", "step"), "topic", "left").select(
+                "topic", (F.coalesce("step", F.lit(0)) * F.col("_step_rows")).cast("long").alias("position")
+            )
+        starts = small_side(starts)
+        rows = revision.rows_from(starts).join(starts, "topic").filter(F.col("seq") >= F.col("position"))
+        records = with_settings(rows).withColumn("step", F.floor(F.col("seq") / F.col("_step_rows")).cast("long"))
+        log, states = replay_from(records, "topic", kind, states, state_steps)
+        revision.write("states", states)
+        revision.write("steps", log)
+
+    return revise
 
 
 def start_monitor_stream(
@@ -104,37 +64,11 @@ def start_monitor_stream(
     checkpoint_path: str,
     kind: str,
     max_files_per_trigger: int | None = None,
-    lateness: str = LATENESS,
+    state_steps: int = STATE_STEPS,
 ):
     """Start the closed-loop `kind` ("hybrid" or "dual") monitor over a decoded table."""
-    ship_package(spark)
-    reader = spark.readStream.schema(DECODED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(decoded_dir).filter(F.col("valid")).withWatermark("ts", lateness)
-    settings = catalog.select(
-        F.col("stream").alias("topic"), F.col("feature_count").alias("_nf"),
-        F.coalesce(F.col("window_size"), F.lit(DEFAULTS[kind])).alias("_ws"), F.col("step_rows").alias("_step_rows"),
-    )
-    rows = rows.join(F.broadcast(settings), "topic", "left").select(
-        "topic", "partition", "offset", "ts", F.unix_micros("ts").alias("_ts_us"), *FEATURES, "cl",
-        F.coalesce("_nf", F.lit(len(FEATURES))).alias("_nf"),
-        F.coalesce("_ws", F.lit(DEFAULTS[kind])).alias("_ws"),
-        F.coalesce("_step_rows", F.lit(100)).alias("_step_rows"),
-    )
-    grouped = rows.groupBy("topic").applyInPandasWithState(
-        _monitor_fn(kind), _out_schema(kind), STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
-
-    return (
-        grouped.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    revise = revise_monitor(kind, catalog, state_steps)
+    return start_revising(spark, decoded_dir, result_path, checkpoint_path, revise, max_files_per_trigger)
 
 
 def run_monitor(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -145,7 +79,7 @@ def run_monitor(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     ).awaitTermination()
     catalog = read_table(spark, tables_dir, "stream_catalog")
     start_monitor_stream(spark, f"{base}/decoded", catalog, f"{base}/log", f"{base}/_checkpoint", kind).awaitTermination()
-    return read_live_result(spark, f"{base}/log")
+    return read_steps(spark, f"{base}/log")
 
 
 def hybrid_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
