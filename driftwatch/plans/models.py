@@ -5,192 +5,82 @@ least 10 training rows per leaf) over its N features, predicting the label
 code. Training rows are the stream's archived records whose label has a code in
 the label dictionary and whose N features are all present.
 
-Training rows and live rows are written once per session partitioned by
-stream, so every per-stream fit or scoring pass reads only its own folder and
-the total work stays proportional to the data, not to streams x data. Every
-fit is an MLlib job over that stream's rows. Fits for different streams are
-independent and are submitted concurrently from a small thread pool, so the
-cluster works on several streams at once.
-Models are saved under `<output>/<stream>/v<version>` so they can be loaded by
-stream and model version.
+All streams' trees grow together (`operators.forest`) and are rows of one small
+table, so training and scoring take the same few jobs for ten streams or for
+thousands. The table is saved by stream and model version.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from driftwatch.functions.time import utc_date
+from driftwatch.operators import forest
 from driftwatch.operators.joins import small_side
 from driftwatch.plans.labels import dictionary
-from driftwatch.session import inputs_state, output_dir
+from driftwatch.session import output_dir, shared_per_session
 from driftwatch.sources.archive import FEATURES, archive_table
 from driftwatch.sources.feed import valid_feed
 from driftwatch.sources.tables import read_table
 
 MAX_DEPTH = 5
 MIN_LEAF_ROWS = 10
-SEED = 42
-PARALLEL_FITS = 4
 MODEL_VERSION = 1
 
 
-@dataclass(frozen=True)
-class StreamModel:
-    stream: str
-    n_features: int
-    model: PipelineModel
-    path: str
-
-    @property
-    def features(self) -> list[str]:
-        return FEATURES[: self.n_features]
+def complete(n: Column | str) -> Column:
+    """Whether a row has its first `n` features."""
+    return F.forall(F.slice(F.array(*FEATURES), 1, n), lambda x: x.isNotNull())
 
 
-def complete(n: int) -> F.Column:
-    cond = F.lit(True)
-    for f in FEATURES[:n]:
-        cond = cond & F.col(f).isNotNull()
-    return cond
+def feature_counts(spark: SparkSession, tables_dir: str, key: str = "stream") -> DataFrame:
+    return small_side(read_table(spark, tables_dir, "stream_catalog").select(F.col("stream").alias(key), "feature_count"))
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived records with a coded label, joined to their stream's feature count."""
+    """stream, feature_count, label and features of archived records that have them all; further features are null."""
     archive = archive_table(spark, tables_dir)
-    catalog = read_table(spark, tables_dir, "stream_catalog")
     codes = small_side(
-        dictionary(archive, catalog).select("stream", F.col("label").alias("cl"), F.col("code").cast("double").alias("label"))
+        dictionary(archive, read_table(spark, tables_dir, "stream_catalog")).select("stream", F.col("label").alias("cl"), F.col("code").cast("long").alias("label"))
     )
-    return archive.join(codes, ["stream", "cl"]).join(catalog.select("stream", "feature_count"), "stream")
-
-
-def fit_tree(rows: DataFrame, n_features: int) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=FEATURES[:n_features], outputCol="features")
-    tree = DecisionTreeClassifier(
-        labelCol="label", featuresCol="features", impurity="gini", maxDepth=MAX_DEPTH,
-        minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED,
-    )
-    return Pipeline(stages=[assembler, tree]).fit(rows)
-
-
-_SESSION_MODELS: dict[tuple, list[StreamModel]] = {}
-_SESSION_TABLES: dict[tuple, DataFrame] = {}
+    rows = archive.join(codes, ["stream", "cl"]).join(feature_counts(spark, tables_dir), "stream").filter(complete("feature_count"))
+    features = (F.when(F.col("feature_count") >= i, F.col(f)).alias(f) for i, f in enumerate(FEATURES, 1))
+    return rows.select("stream", "feature_count", "label", *features)
 
 
-def by_stream(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """`rows` written once per session partitioned by `key`, read back with folder pruning."""
-    cache_key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), inputs_state(spark, tables_dir), name)
-    if cache_key not in _SESSION_TABLES:
-        path = output_dir(spark, name)
-        rows.write.partitionBy(key).parquet(path)  # each task writes its own files per key: no skewed writer
-        _SESSION_TABLES[cache_key] = spark.read.parquet(path)
-    return _SESSION_TABLES[cache_key]
+@shared_per_session
+def stream_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One tree for each stream with training rows, as rows of `operators.forest`, saved by stream and version."""
+    trees = forest.grow(training_rows(spark, tables_dir), "stream", "label", FEATURES, MAX_DEPTH, MIN_LEAF_ROWS)
+    folder = output_dir(spark, "stream_trees")
+    trees.withColumn("version", F.lit(MODEL_VERSION)).write.partitionBy("stream", "version").parquet(folder)
+    return trees
 
 
-def stream_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return by_stream(spark, tables_dir, "tree_training_rows", training_rows(spark, tables_dir), "stream")
+def load_tree(spark: SparkSession, folder: str, stream: str, version: int = MODEL_VERSION) -> DataFrame:
+    """The saved tree of one stream and version."""
+    return spark.read.parquet(folder).filter((F.col("stream") == stream) & (F.col("version") == version)).drop("version")
 
 
-def live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return by_stream(spark, tables_dir, "tree_live_rows", valid_feed(spark, tables_dir), "topic")
-
-
-def stream_models(spark: SparkSession, tables_dir: str) -> list[StreamModel]:
-    """Fit (once per session and folder) and save one tree per stream with training rows."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), inputs_state(spark, tables_dir))
-    if key in _SESSION_MODELS:
-        return _SESSION_MODELS[key]
-    rows = stream_training_rows(spark, tables_dir)
-    streams = (
-        read_table(spark, tables_dir, "stream_catalog").select("stream", "feature_count").orderBy("stream").collect()
-    )
-    base = output_dir(spark, "stream_trees")
-    # streams with at least one complete training row (one row per stream at most)
-    nf = F.col("feature_count")
-    complete_any = F.lit(True)
-    for i, f in enumerate(FEATURES, start=1):
-        complete_any = complete_any & (F.col(f).isNotNull() | (F.lit(i) > nf))
-    trainable = {r["stream"] for r in rows.filter(complete_any).select("stream").distinct().collect()}
-
-    def fit(entry) -> StreamModel | None:
-        n = int(entry["feature_count"])
-        if entry["stream"] not in trainable:
-            return None
-        train = rows.filter((F.col("stream") == entry["stream"]) & complete(n))
-        model = fit_tree(train, n)
-        path = f"{base}/{entry['stream']}/v{MODEL_VERSION}"
-        model.write().save(path)
-        return StreamModel(entry["stream"], n, model, path)
-
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        fitted = [m for m in pool.map(fit, streams) if m is not None]
-    _SESSION_MODELS[key] = fitted
-    return fitted
-
-
-def load_stream_model(path: str, stream: str, n_features: int) -> StreamModel:
-    """Load a saved stream tree (as written under `<output>/<stream>/v<version>`)."""
-    return StreamModel(stream, n_features, PipelineModel.load(path), path)
-
-
-def _union_all(frames: list[DataFrame], schema: T.StructType, spark: SparkSession) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-TRAIN_SCHEMA = T.StructType([
-    T.StructField("stream", T.StringType()), T.StructField("n_rows", T.LongType()),
-    T.StructField("n_classes", T.IntegerType()), T.StructField("accuracy", T.DoubleType()),
-])
+def with_prediction(rows: DataFrame, trees: DataFrame, key: str) -> DataFrame:
+    """The rows whose stream has a tree, with its `prediction`."""
+    models = small_side(forest.as_models(trees, "stream").withColumnRenamed("stream", key))
+    return rows.join(models, key).withColumn("prediction", forest.predict(F.col("tree"), FEATURES, MAX_DEPTH)).drop("tree")
 
 
 def tree_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream: training rows, distinct classes and the tree's training accuracy."""
-    rows = stream_training_rows(spark, tables_dir)
-    scored = []
-    for m in stream_models(spark, tables_dir):
-        train = rows.filter((F.col("stream") == m.stream) & complete(m.n_features))
-        scored.append(m.model.transform(train).select("stream", "label", "prediction"))
-    preds = _union_all(scored, T.StructType([
-        T.StructField("stream", T.StringType()), T.StructField("label", T.DoubleType()),
-        T.StructField("prediction", T.DoubleType()),
-    ]), spark)
-    return preds.groupBy("stream").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("label").cast("int").alias("n_classes"),
+    scored = with_prediction(training_rows(spark, tables_dir), stream_trees(spark, tables_dir), "stream")
+    return scored.groupBy("stream").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("label").cast("int").alias("n_classes"),
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
     )
 
 
-PREDICT_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("prediction", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("cl", T.LongType()),
-])
-
-
 def live_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    live = live_rows(spark, tables_dir)
-    frames = []
-    for m in stream_models(spark, tables_dir):
-        rows = live.filter((F.col("topic") == m.stream) & complete(m.n_features))
-        frames.append(
-            m.model.transform(rows).select(
-                "topic", "partition", "offset", F.col("prediction").cast("long").alias("prediction"), "ts", "cl"
-            )
-        )
-    return _union_all(frames, PREDICT_SCHEMA, spark)
+    rows = valid_feed(spark, tables_dir).join(feature_counts(spark, tables_dir, "topic"), "topic").filter(complete("feature_count"))
+    return with_prediction(rows, stream_trees(spark, tables_dir), "topic").select("topic", "partition", "offset", "prediction", "ts", "cl")
 
 
 def tree_predict_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,14 +97,17 @@ def live_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(labelled & (F.col("prediction") == F.col("cl")), 1)).alias("_hits"),
     ).select(
         "stream", "day", "n_rows",
-        F.when(F.col("n_rows") == 0, F.lit(0.0)).otherwise(F.col("_hits") / F.col("n_rows")).alias("accuracy"),
+        F.when(F.col("n_rows") == 0, F.lit(0.0)).otherwise(F.try_divide("_hits", "n_rows")).alias("accuracy"),
     )
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feature's share of its stream tree's impurity decrease."""
-    rows = []
-    for m in stream_models(spark, tables_dir):
-        importances = m.model.stages[-1].featureImportances.toArray()
-        rows += [(m.stream, f, float(importances[i])) for i, f in enumerate(m.features)]
-    return spark.createDataFrame(rows, "stream string, feature string, importance double")
+    trees = stream_trees(spark, tables_dir)
+    used = forest.importances(trees, "stream")
+    all_features = trees.select("stream").distinct().join(feature_counts(spark, tables_dir), "stream").select(
+        "stream", F.explode(F.sequence(F.lit(0), F.col("feature_count") - 1)).alias("feature")
+    )
+    return all_features.join(used, ["stream", "feature"], "left").select(
+        "stream", F.concat(F.lit("at"), F.col("feature") + 1).alias("feature"), F.coalesce("importance", F.lit(0.0)).alias("importance")
+    )

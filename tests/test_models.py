@@ -1,29 +1,94 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from driftwatch.operators import forest, trees
 from driftwatch.plans import models
 
 
 def test_tree_laws(spark, sf001):
     trained = {r.stream: r for r in models.tree_train(spark, sf001).collect()}
-    rows = models.training_rows(spark, sf001)
-    fitted = models.stream_models(spark, sf001)
-    assert set(trained) == {m.stream for m in fitted}
-    for m in fitted:
-        train = rows.filter((F.col("stream") == m.stream) & models.complete(m.n_features))
-        counts = train.groupBy("label").count().collect()
-        total = sum(c["count"] for c in counts)
-        assert trained[m.stream].n_rows == total
-        assert trained[m.stream].n_classes == len(counts)
-        assert trained[m.stream].accuracy >= max(c["count"] for c in counts) / total - 1e-12
-        tree = m.model.stages[-1]
-        assert tree.depth <= models.MAX_DEPTH
+    counts = {}
+    for r in models.training_rows(spark, sf001).groupBy("stream", "label").count().collect():
+        counts.setdefault(r["stream"], {})[r["label"]] = r["count"]
+    nodes = models.stream_trees(spark, sf001).collect()
+    assert set(trained) == set(counts) == {n.stream for n in nodes}
+    for stream, by_label in counts.items():
+        total = sum(by_label.values())
+        assert (trained[stream].n_rows, trained[stream].n_classes) == (total, len(by_label))
+        assert trained[stream].accuracy >= max(by_label.values()) / total - 1e-12
+        mine = {n.node: n for n in nodes if n.stream == stream}
+        assert max(mine) < 2 ** (models.MAX_DEPTH + 1) and mine[1].n_rows == total
+        for n in mine.values():
+            assert n.prediction in by_label and (n.node == 1 or n.n_rows >= models.MIN_LEAF_ROWS)
+            if n.feature is not None:
+                assert mine[2 * n.node].n_rows + mine[2 * n.node + 1].n_rows == n.n_rows
+
+
+@pytest.fixture(scope="module")
+def groups():
+    """Made-up rows: a rule of two features, pure noise, one class only, few rows, and a group with two features."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for key, n in (("rule", 900), ("noise", 300), ("single", 50), ("few", 12), ("narrow", 200)):
+        for x in rng.integers(0, 25, (n, 3)).astype(float).tolist():
+            label = {"rule": int(x[0] + x[1] > 20) * 2 + int(x[2] > 12), "single": 7, "narrow": int(x[1] > 9)}.get(key, int(rng.integers(0, 3)))
+            rows.append((key, label, x[0], x[1], None if key == "narrow" else x[2]))
+    return rows
+
+
+def test_trees_equal_those_grown_one_by_one(spark, groups):
+    df = spark.createDataFrame(groups, "key string, label long, a double, b double, c double")
+    grown = forest.grow(df.repartition(5), "key", "label", ["a", "b", "c"])
+    nodes = {(n.key, n.node): n for n in grown.collect()}
+    for key in {g[0] for g in groups}:
+        mine = [g for g in groups if g[0] == key]
+        x = np.array([[v for v in g[2:] if v is not None] for g in mine])
+        y = np.array([g[1] for g in mine])
+
+        def same(tree, node, x):
+            found = nodes[key, node]
+            assert found.prediction == tree["predict"], (key, node)
+            assert found.feature == tree.get("feature"), (key, node)
+            if "feature" in tree:
+                # Both cut between the same two of the node's values.
+                values = x[:, tree["feature"]]
+                assert not np.any((values > min(found.threshold, tree["threshold"])) & (values <= max(found.threshold, tree["threshold"])))
+                same(tree["left"], 2 * node, x[values <= tree["threshold"]])
+                same(tree["right"], 2 * node + 1, x[values > tree["threshold"]])
+
+        same(trees.fit(x, y), 1, x)
+    scored = df.join(forest.as_models(grown, "key"), "key").withColumn("p", forest.predict(F.col("tree"), ["a", "b", "c"]))
+    right = {r["key"]: r["right"] for r in scored.groupBy("key").agg(F.avg((F.col("p") == F.col("label")).cast("int")).alias("right")).collect()}
+    assert right["single"] == 1 and right["narrow"] == 1 and right["rule"] > 0.9
+
+
+def test_number_of_jobs_does_not_depend_on_the_number_of_groups(spark, groups):
+    df = spark.createDataFrame(groups, "key string, label long, a double, b double, c double").filter("key = 'rule'")
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs(name, rows):
+        spark.sparkContext.setJobGroup(name, name)
+        forest.grow(rows, "key", "label", ["a", "b", "c"]).count()
+        spark.sparkContext._jsc.clearJobGroup()
+        return len(tracker.getJobIdsForGroup(name))
+
+    many = df.withColumn("key", F.explode(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: i.cast("string"))))
+    assert jobs("many trees", many) <= jobs("one tree", df) * 1.2
+
+
+def test_saved_trees_are_found_by_stream_and_version(spark, sf001, scratch):
+    grown = models.stream_trees(spark, sf001)
+    grown.withColumn("version", F.lit(3)).write.partitionBy("stream", "version").parquet(scratch + "/trees")
+    stream = grown.first()["stream"]
+    assert models.load_tree(spark, scratch + "/trees", stream, 3).count() == grown.filter(F.col("stream") == stream).count()
+    assert models.load_tree(spark, scratch + "/trees", stream, 1).count() == 0
 
 
 def test_predictions_use_training_codes(spark, sf001):
     preds = models.tree_predict_live(spark, sf001)
-    codes = models.training_rows(spark, sf001).select(
-        F.col("stream").alias("topic"), F.col("label").cast("long").alias("prediction")
-    ).distinct()
+    codes = models.training_rows(spark, sf001).select(F.col("stream").alias("topic"), F.col("label").alias("prediction")).distinct()
+    assert preds.count() > 0
     assert preds.join(codes, ["topic", "prediction"], "left_anti").count() == 0
     assert preds.groupBy("topic", "partition", "offset").count().filter("count > 1").count() == 0
 
