@@ -10,7 +10,9 @@ is still free is filled by cutting one more piece.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +27,54 @@ CAPACITY = 4096
 END_ID = 2
 POOL = 2048  # remainders waiting in a task before windows are packed
 OUTPUT_BYTES = 16 << 20
-CACHED_WORDS = 200_000  # words of each of two generations
+CACHED_WORDS = 50_000  # words of each of two generations
 TOKENIZER = "word_bpe_49k.json"
 
 SCHEMA = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+class FastWords:
+    """Ids of plain words for BPE tokenizers that lower-case text and mark the ends of words.
+
+    The merges run in tiktoken, many words at a call; a zero byte stands for the mark. Only
+    words of Latin letters, digits and signs are plain: for those, Unicode versions and
+    normal forms make no difference.
+    """
+
+    PLAIN = re.compile(r"[\x21-\x7e\xa1-\u024f]+")
+
+    def __init__(self, model: dict):
+        import regex
+        import tiktoken
+
+        vocabulary, end = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+        ranks = {bytes(value[c] for c in t.removesuffix(end)) + b"\0" * t.endswith(end): i for t, i in vocabulary.items()}
+        self.encoding = tiktoken.Encoding("words", pat_str=r"[^\x00 ]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.piece = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.ends = np.array([t.endswith(b"\0") for t, _ in sorted(ranks.items(), key=lambda x: x[1])])
+
+    @staticmethod
+    def fits(model: dict) -> bool:
+        """Whether the file is of the kind that this class knows: ids in the order of the merges, after 512 single bytes."""
+        bpe, steps = model["model"], (model.get("normalizer") or {}).get("normalizers", [])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in bpe.get("merges", [])]
+        return (
+            bpe.get("end_of_word_suffix") is not None and [n["type"] for n in steps] == ["NFC", "Replace", "Lowercase"]
+            and [p["type"] for p in model["pre_tokenizer"].get("pretokenizers", [])] == ["Split", "ByteLevel"]
+            and all(bpe["vocab"].get(a + b) == 512 + i for i, (a, b) in enumerate(merges))
+        )
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        cut = self.piece.sub("\\g<0>\0", " ".join(words).lower())
+        ids = np.array(self.encoding.encode_ordinary(cut), np.int64)
+        ends = np.append(0, np.flatnonzero(self.ends[ids]) + 1)  # of the pieces
+        words_end = ends[np.cumsum([w.count("\0") for w in cut.split(" ")])].tolist()
+        packed = ids.astype("<u4").tobytes()
+        return [packed[4 * a:4 * b] for a, b in zip([0, *words_end], words_end)]
+
+
 class WordTokens(dict):
     """Little-endian 32-bit ids of each white-space separated word, for tokenizers that drop white space."""
 
@@ -39,7 +83,10 @@ class WordTokens(dict):
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)
+        self.special = [t["content"] for t in model.get("added_tokens", [])]
+        self.fast = FastWords(model) if FastWords.fits(model) else None
         self.older: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
@@ -52,8 +99,13 @@ class WordTokens(dict):
             self.clear()
         for word in words.difference(self).intersection(self.older):
             self[word] = self.older[word]
-        new = list(words.difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
+        new = {w: w.decode("utf-8", "replace") for w in words.difference(self)}
+        if self.fast:
+            plain = {w: t for w, t in new.items() if self.fast.PLAIN.fullmatch(t) and not any(s in t for s in self.special)}
+            if plain:
+                self.update(zip(plain, self.fast.encode(list(plain.values()))))
+            new = {w: t for w, t in new.items() if w not in plain}
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(list(new.values()), add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
 

@@ -226,6 +226,14 @@ def _explained(wanted) -> callable:
     return explain
 
 
+def _sampled(labelled: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """Rows of (toxic, hash, ...) with about so many different hashes of each label, copies included."""
+    labelled = labelled.filter(F.col("toxic").isin(0, 1))
+    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.approx_count_distinct("hash", 0.01).alias("n")).collect()}
+    share = F.when(F.col("toxic") == 1, toxic / max(1, sizes.get(1, 0))).otherwise(clean / max(1, sizes.get(0, 0)))
+    return labelled.filter(F.pmod("hash", F.lit(1_000_000)) / 1e6 < share)
+
+
 def learn(labelled: DataFrame, sample_toxic: int = SAMPLE_TOXIC, sample_clean: int = SAMPLE_CLEAN) -> ToxicityModel:
     """Learn the lexicon from columns (text, toxic), on a sample of at most about the given texts of each label.
 
@@ -235,12 +243,8 @@ def learn(labelled: DataFrame, sample_toxic: int = SAMPLE_TOXIC, sample_clean: i
     empty and every text gets the least score.
     """
     spark = labelled.sparkSession
-    labelled = labelled.filter(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    labelled = stored(labelled.select("text", "toxic").distinct(), "toxicity-labelled")
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1e6
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, sample_toxic / max(1, sizes.get(1, 0))).otherwise(sample_clean / max(1, sizes.get(0, 0)))
-    sample = stored(labelled.filter(part < share), "toxicity-sample")
+    labelled = labelled.filter(F.col("text").isNotNull()).select("toxic", F.xxhash64("text").alias("hash"), "text")
+    sample = stored(_sampled(labelled, sample_toxic, sample_clean).distinct(), "toxicity-sample")
     toxic, clean = (sample.filter(F.col("toxic") == y).select("text") for y in (1, 0))
     schema = "feature string, docs long"
     total = F.sum("docs").alias("docs")
@@ -286,10 +290,17 @@ def _cover(texts: list[list[str]]) -> list[str]:
     return chosen
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the documents whose id has a label and lies outside the held-out fold 0 of 5."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample_toxic: int = SAMPLE_TOXIC, sample_clean: int = SAMPLE_CLEAN) -> DataFrame:
+    """(text, toxic) of documents whose id has a label and lies outside the held-out fold 0 of 5, sampled as `learn` does.
+
+    Labels are joined to the hashes of texts; the few sampled ids then fetch their texts,
+    so no text is shuffled.
+    """
     known = labels.filter(F.col("toxic").isNotNull() & (fold(F.col("doc_id"), 5) != 0)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    hashes = docs.filter(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id")
+    chosen = _sampled(stored(hashes, "toxicity-labelled"), sample_toxic, sample_clean)
+    chosen = chosen.groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id"))  # about as many rows as the two samples
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

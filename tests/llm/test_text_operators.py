@@ -125,6 +125,19 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, rows):
     assert whole == [e for e in expected if e[0] not in ("5", "None")]
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives():
+    library = Tokenizer.from_file(packing.default_tokenizer())
+    rng = random.Random(7)
+    # Made-up words: every token of the vocabulary, mixed signs and scripts, special tokens' names in a word.
+    words = [t.removesuffix("</w>") for t in library.get_vocab()] + ["".join(rng.choice("aeinrstABÉßÿİŁøſ'’.,!?-_0123½²Σσ漢\u00a0\u0301") for _ in range(rng.randint(1, 12))) for _ in range(20_000)]
+    words += ["x<|endoftext|>y", "<|startoftext|>", "<|endoftext", "we'll", "'S", "\x00a", "\x1cb\x85c"]
+    known = packing.WordTokens(packing.default_tokenizer())
+    words = sorted({w for word in words for w in word.encode().split()})
+    known.learn(set(words))
+    expected = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+    assert known.fast and [known[w] for w in words] == [np.array(e.ids, "<u4").tobytes() for e in expected]
+
+
 def test_fullest_window_is_the_best_subset():
     rng = random.Random(2)
     for _ in range(200):
