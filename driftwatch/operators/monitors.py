@@ -105,6 +105,32 @@ def smoothed_scores(ref: np.ndarray, cur: np.ndarray) -> tuple[float, float] | N
     return kl, h
 
 
+def hopping_divergences(x: np.ndarray, at: np.ndarray, length: int, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean smoothed KL and Hellinger over the columns of `x` for windows of `length` rows that end before each of `at`.
+
+    The first `side` rows of a window are the reference, its last `side` rows the current
+    side. The scores are those of `smoothed_scores`, for all windows at once; NaN where no
+    column has values on both sides.
+    """
+    scores = np.full((2, x.shape[1], len(at)), np.nan)
+    if not len(at):
+        return scores[:, 0]
+    for column in range(x.shape[1]):
+        windows = np.lib.stride_tricks.sliding_window_view(x[:, column], length)[at - length]
+        lo, hi = np.fmin.reduce(windows, axis=1), np.fmax.reduce(windows, axis=1)
+        # Values at or above each edge; the first column counts all values, the last none.
+        above = np.zeros((2, len(at), N_BINS + 1))
+        for i in range(N_BINS):
+            inside = windows >= (lo + i * ((hi - lo) / float(N_BINS)))[:, None] if i else ~np.isnan(windows)
+            above[:, :, i] = inside[:, :side].sum(axis=1), inside[:, -side:].sum(axis=1)
+        p, q = (-np.diff(above) + SMOOTHING) / (above[:, :, :1] + SMOOTHING * N_BINS)
+        scored = (above[:, :, 0] > 0).all(axis=0)
+        scores[0, column, scored] = np.sum(p * np.log(p / q), axis=1)[scored]
+        scores[1, column, scored] = (np.sqrt(np.sum((np.sqrt(p) - np.sqrt(q)) ** 2, axis=1)) / np.sqrt(2.0))[scored]
+    n = (~np.isnan(scores)).sum(axis=1)
+    return np.where(n > 0, np.nansum(scores, axis=1) / np.maximum(n, 1), np.nan)
+
+
 def _column_scores(scores: dict) -> list[dict]:
     return [{"column_name": name, "kl": kl, "hellinger": hellinger} for name, (kl, hellinger) in scores.items()]
 

@@ -11,13 +11,16 @@ fires after the planted change and how often it fires before it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators.joins import small_side
-from driftwatch.operators.histograms import CUR, REF, shared_range_counts, shared_range_scores
+from driftwatch.operators.monitors import hopping_divergences
+from driftwatch.operators.ordering import with_halo
 from driftwatch.plans.stepwise import detector_series
-from driftwatch.session import output_dir
+from driftwatch.session import materialize, output_dir, ship_package
 from driftwatch.sources.archive import FEATURES, archive_table
 
 SCENARIOS = ["sudden", "gradual", "incremental", "none"]
@@ -25,6 +28,7 @@ SUDDEN_SHIFT = 2.0
 GRADUAL_SHIFT = 2.0
 INCREMENT = 0.5
 INCREMENT_EVERY = 100
+BLOCK_ROWS = 20_000  # records of a stream that one task scores at a time
 SLICE, HOP, LAG = 100, 10, 10  # current = last SLICE rows; reference = SLICE rows ending LAG earlier
 
 
@@ -68,35 +72,31 @@ def injected_truth(injected: DataFrame) -> DataFrame:
     ).withColumn("drift_type", F.col("scenario"))
 
 
-def hopping_halves(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Tag each record with every hopping position i (multiple of 10, 110 <= i < m) holding it.
+def hopping_scores(records: DataFrame, keys: list[str], block: int = BLOCK_ROWS) -> DataFrame:
+    """Mean smoothed KL and Hellinger at every position i (multiple of 10, 110 <= i < m) with a scored feature.
 
-    At position i the reference is seq in [i-110, i-10) and the current slice
-    seq in [i-100, i); a record sits in up to ten positions on each side.
+    At position i the reference is seq in [i-110, i-10) and the current slice seq in
+    [i-100, i). A stream is cut into blocks that also get the 110 records before them, so
+    only those are copied; each block's windows are put together from its 10-record panes.
     """
-    sizes = small_side(records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")))
-    rows = records.join(sizes, keys)
-    seq = F.col("seq")
+    ship_package(records.sparkSession)
+    blocked = with_halo(records.select(*keys, "seq", *FEATURES), "seq", SLICE + LAG, block)
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.select(*keys).schema)
 
-    def positions(lo_excl_offset: int, hi_incl_offset: int):
-        first = (F.floor((seq + lo_excl_offset) / HOP) + 1) * HOP
-        last = F.floor((seq + hi_incl_offset) / HOP) * HOP
-        return F.sequence(first.cast("long"), last.cast("long"), F.lit(HOP).cast("long"))
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("seq")
+        seq = rows["seq"].to_numpy()
+        at = np.flatnonzero(rows["_own"].to_numpy() & (seq % HOP == 0) & (seq >= SLICE + LAG))
+        kl, hellinger = hopping_divergences(rows[FEATURES].to_numpy(np.float64), at, SLICE + LAG, SLICE)
+        found = pd.DataFrame({**{k: rows[k].iloc[0] for k in keys}, "pos": seq[at], "kl": kl, "hellinger": hellinger})
+        return found[~np.isnan(kl)]
 
-    ref = rows.select(*keys, *FEATURES, "_m", F.lit(REF).alias("side"),
-                      F.explode(positions(LAG, SLICE + LAG)).alias("pos"))
-    cur = rows.select(*keys, *FEATURES, "_m", F.lit(CUR).alias("side"), F.explode(positions(0, SLICE)).alias("pos"))
-    both = ref.unionByName(cur)
-    return both.filter((F.col("pos") >= SLICE + LAG) & (F.col("pos") < F.col("_m"))).drop("_m")
+    return blocked.groupBy(*keys, "_blk").applyInPandas(score, f"{kinds}, pos long, kl double, hellinger double")
 
 
 def backtest(injected: DataFrame) -> DataFrame:
     keys = ["scenario", "stream"]
-    tagged = hopping_halves(injected, keys)
-    counts = shared_range_counts(tagged, [*keys, "pos"], FEATURES, bounded=True)
-    scores = shared_range_scores(counts, [*keys, "pos"]).groupBy(*keys, "pos").agg(
-        F.avg("kl").alias("kl"), F.avg("hellinger").alias("hellinger")
-    )
+    scores = materialize(hopping_scores(injected, keys))
     out = []
     for detector in ("kl", "hellinger"):
         series = detector_series(scores, keys, detector, order="pos")

@@ -1,5 +1,7 @@
+import numpy as np
 import pytest
 
+from driftwatch.operators.monitors import smoothed_scores
 from driftwatch.plans import benchmark
 from tests.compare import assert_same, duck
 
@@ -52,3 +54,23 @@ def test_delay_fixture(spark):
     got = {r.scenario: (r.delay, r.false_positives, r.delay_after) for r in benchmark.delays(bt, truth).collect()}
     assert got["sudden"] == (-20, 1, 20)
     assert got["none"] == (500, 0, 500)
+
+
+def test_hopping_scores_do_not_depend_on_the_blocks(spark):
+    rng = np.random.default_rng(5)
+    # Made-up streams: one with gaps, one constant, one without any value in a feature, one too short.
+    x = {"gaps": rng.normal(size=(457, 6)), "flat": np.ones((230, 6)), "none": rng.normal(size=(151, 6)), "short": rng.normal(size=(110, 6))}
+    x["gaps"][rng.random(x["gaps"].shape) < 0.3] = np.nan
+    x["gaps"][100:320, 2] = np.nan
+    x["none"][:, 0] = np.nan
+    rows = [("s", k, i, *(None if np.isnan(v) else float(v) for v in row)) for k, values in x.items() for i, row in enumerate(values)]
+    df = spark.createDataFrame(rows, "scenario string, stream string, seq long, " + ", ".join(f"at{i} double" for i in range(1, 7)))
+    expected = {}
+    for key, values in x.items():
+        for pos in range(110, len(values), 10):
+            scored = [s for f in range(6) if (s := smoothed_scores(values[pos - 110:pos - 10, f], values[pos - 100:pos, f]))]
+            expected[key, pos] = np.mean(scored, axis=0)
+    for block in (120, 20_000):
+        found = {(r["stream"], r["pos"]): (r["kl"], r["hellinger"]) for r in benchmark.hopping_scores(df, ["scenario", "stream"], block).collect()}
+        assert found.keys() == expected.keys()
+        assert all(np.allclose(found[k], expected[k], atol=1e-12) for k in expected)
