@@ -16,6 +16,6 @@ def finite_decimal(text: Column) -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """The text as a bigint when it is a finite decimal with no fractional part (1, 1.0, 1e0)."""
-    x = finite_decimal(text)
-    return F.when((x == F.floor(x)) & (F.abs(x) < F.lit(9.2e18)), x.cast("long"))
+    """The text as a bigint when it is a finite decimal with no fractional part (1, 1.0, 1e0), to the last digit."""
+    x, exact = finite_decimal(text), text.try_cast("decimal(38,18)")
+    return F.when((x == F.floor(x)) & (exact == F.floor(exact)), exact.try_cast("long"))

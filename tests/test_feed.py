@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from driftwatch.plans import compare, feed
 from driftwatch.sources import feed as feed_source
@@ -74,3 +75,14 @@ def test_late_rows_land_in_the_side_table(spark, sf001, scratch):
     expected = feed.late_flags(valid_feed(spark, sf001)).filter(F.col("late")).select("topic", "partition", "offset")
     assert late.count() == expected.count() > 0
     assert late.exceptAll(expected).count() == 0
+
+
+def test_whole_labels_keep_every_digit(spark):
+    from driftwatch.functions.numbers import whole_number
+
+    labels = {
+        "1": 1, "1.0": 1, "1e0": 1, "-3": -3, "9007199254740993": 9007199254740993, "9223372036854775807": 2 ** 63 - 1,
+        "9223372036854775808": None, "1.5": None, "1e-30": None, "1e400": None, "NaN": None, "one": None, "": None,
+    }
+    found = spark.createDataFrame([(t,) for t in labels], "t string").select("t", whole_number(F.col("t")).alias("n"))
+    assert {r["t"]: r["n"] for r in found.collect()} == labels
