@@ -201,7 +201,7 @@ class Window:
         if d is None:
             return None
         x = np.array([[np.nan if v is None else v for v in row] for row in d["x"]], dtype=np.float64)
-        return Window(d["lo"], d["hi"], x.reshape(len(d["y"]), len(FEATURES)), d["y"])
+        return Window(d["lo"], d["hi"], x.reshape(len(d["y"]), -1), d["y"])
 
 
 def batch_window(seq: np.ndarray, x: np.ndarray, y: list) -> Window:
@@ -401,7 +401,7 @@ def dual_step(state: DualState, batch: Window, s: DualSettings) -> tuple[DualSta
     for the next step. A confidence over 1 also starts a new, empty model.
     """
     if state.active is None:
-        state.active = [f for i, f in enumerate(FEATURES) if np.any(~np.isnan(batch.x[:, i]))]
+        state.active = [f"at{i + 1}" for i in range(batch.x.shape[1]) if np.any(~np.isnan(batch.x[:, i]))]
     state.buffer = batch if state.buffer is None else state.buffer.append(batch)
     state.buffer = state.buffer.newest(state.size)
     state.counts = _fit_counts(state.counts, batch.y)
@@ -413,7 +413,7 @@ def dual_step(state: DualState, batch: Window, s: DualSettings) -> tuple[DualSta
     half = len(buf) // 2
     per = {}
     for f in state.active if ready else ():
-        i = FEATURES.index(f)
+        i = int(f.removeprefix("at")) - 1
         scored = smoothed_scores(buf.x[:half, i], buf.x[half:, i])
         if scored is not None:
             per[f] = scored

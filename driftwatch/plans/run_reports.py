@@ -2,8 +2,7 @@
 
 * `performance_summary`: one record per stream of a hybrid monitor run: drifts,
   mean delay after the true change, error rates against planted episodes,
-  accuracy gain, and the per-type breakdown. Batch wall-clock time is not part
-  of a replay; `processing_time_stats` measures streaming runs.
+  accuracy gain, mean seconds per step, and the per-type breakdown.
 * `experiment_report`: one JSON object per stream with the settings, the
   summary, the score series, the drift steps and the accuracies around each
   adaptation.
@@ -17,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftwatch.operators.joins import small_side
 from driftwatch.plans.adaptation import accuracy_gain
 from driftwatch.plans.dual import read_drift_events_csv, write_drift_events_csv
-from driftwatch.plans.evaluation import NAMED_TYPES, confusion, episodes, step_spans
-from driftwatch.plans.monitors import dual_archive_monitor, hybrid_archive_monitor
+from driftwatch.plans.evaluation import NAMED_TYPES, confusion, episodes, step_spans, with_delay
+from driftwatch.plans.monitors import dual_archive_monitor, timed_hybrid_monitor
 from driftwatch.session import output_dir
 from driftwatch.sources.archive import archive_table
 from driftwatch.sources.tables import read_table
@@ -31,26 +29,10 @@ def _spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return step_spans(archive_table(spark, tables_dir))
 
 
-def drift_delays(log: DataFrame, spans: DataFrame, truth: DataFrame) -> DataFrame:
-    """Drift steps with their delay after the latest episode started before them (in steps)."""
-    t = small_side(truth.select("stream", "drift_start"))
-    episode_steps = small_side(
-        t.join(spans, "stream").filter(F.col("last_ts") >= F.col("drift_start"))
-        .groupBy("stream", "drift_start").agg(F.min("step").alias("episode_step"))
-    )
-    drifts = log.filter(F.col("drift")).select("stream", "step", "hybrid", "drift_type").join(
-        spans.select("stream", "step", "last_ts"), ["stream", "step"]
-    )
-    latest = (
-        drifts.join(episode_steps, "stream").filter(F.col("drift_start") <= F.col("last_ts"))
-        .groupBy("stream", "step").agg(F.max_by("episode_step", "drift_start").alias("episode_step"))
-    )
-    return drifts.join(latest, ["stream", "step"], "left").withColumn("delay", F.col("step") - F.col("episode_step"))
-
-
 def summarise(log: DataFrame, spans: DataFrame, truth: DataFrame, gains: DataFrame) -> DataFrame:
     scored = log.filter(F.col("status") == "scored")
-    delays = drift_delays(scored, spans, truth)
+    drifts = scored.filter(F.col("drift")).select("stream", "step", "hybrid", "drift_type")
+    delays = with_delay(drifts, spans, truth)
     named = F.col("drift_type").isin(NAMED_TYPES)
     per_type = delays.filter(named).groupBy("stream", "drift_type").agg(
         F.count(F.lit(1)).alias("n"), F.avg("hybrid").alias("mean_score"), F.avg("delay").alias("mean_delay")
@@ -66,7 +48,7 @@ def summarise(log: DataFrame, spans: DataFrame, truth: DataFrame, gains: DataFra
     )
     rates = confusion(scored.select("stream", "step", "drift"), spans, truth, "stream")
     gain = gains.groupBy("stream").agg(F.first("mean_gain").alias("accuracy_gain"))
-    streams = scored.select("stream").distinct()
+    streams = scored.groupBy("stream").agg(F.avg("seconds").alias("mean_batch_seconds"))
     return (
         streams.join(totals, "stream", "left").join(rates, "stream", "left").join(gain, "stream", "left")
         .join(per_type, "stream", "left")
@@ -75,8 +57,7 @@ def summarise(log: DataFrame, spans: DataFrame, truth: DataFrame, gains: DataFra
             F.coalesce("total_drifts", F.lit(0)).cast("long").alias("total_drifts"),
             F.coalesce("unclassified_drifts", F.lit(0)).cast("long").alias("unclassified_drifts"),
             "mean_delay", "fpr", "fnr", "accuracy_gain",
-            F.lit(None).cast("double").alias("mean_batch_seconds"),
-            "by_type",
+            "mean_batch_seconds", "by_type",
         )
     )
 
@@ -84,14 +65,14 @@ def summarise(log: DataFrame, spans: DataFrame, truth: DataFrame, gains: DataFra
 def performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per stream of the hybrid monitor's archive run."""
     return summarise(
-        hybrid_archive_monitor(spark, tables_dir), _spans(spark, tables_dir), episodes(spark, tables_dir),
+        timed_hybrid_monitor(spark, tables_dir), _spans(spark, tables_dir), episodes(spark, tables_dir),
         accuracy_gain(spark, tables_dir),
     )
 
 
 def experiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one JSON report per stream of a hybrid monitor run and return the files read back."""
-    log = hybrid_archive_monitor(spark, tables_dir).filter(F.col("status") == "scored")
+    log = timed_hybrid_monitor(spark, tables_dir).filter(F.col("status") == "scored")
     summary = summarise(log, _spans(spark, tables_dir), episodes(spark, tables_dir), accuracy_gain(spark, tables_dir))
     gains = accuracy_gain(spark, tables_dir)
     series = log.groupBy("stream").agg(

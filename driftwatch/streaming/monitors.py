@@ -51,7 +51,7 @@ def revise_monitor(kind: str, catalog: DataFrame, state_steps: int = STATE_STEPS
         records = with_settings(rows).withColumn("step", F.floor(F.col("seq") / F.col("_step_rows")).cast("long"))
         log, states = replay_from(records, "topic", kind, states, state_steps)
         revision.write("states", states)
-        revision.write("steps", log)
+        revision.write("steps", log.drop("seconds"))
 
     return revise
 

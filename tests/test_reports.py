@@ -60,6 +60,18 @@ def test_confusion_fixture(spark):
     assert abs(row.fpr - 0.2) < 1e-12 and abs(row.fnr - 0.25) < 1e-12
 
 
+def test_delays_count_from_the_latest_episode(spark):
+    import datetime as dt
+
+    at = lambda minutes: dt.datetime(2026, 2, 1) + dt.timedelta(minutes=minutes)
+    spans = spark.createDataFrame([("s", i, at(10 * i), at(10 * i + 9)) for i in range(8)], "stream string, step long, first_ts timestamp, last_ts timestamp")
+    # The second episode starts with step 2's last record, the third between steps 4 and 5, the fourth after all.
+    truth = spark.createDataFrame([("s", at(m), at(m + 1)) for m in (12, 29, 49.5, 500)], "stream string, drift_start timestamp, drift_end timestamp")
+    drifts = spark.createDataFrame([("s", i) for i in range(8)], "stream string, step long")
+    found = evaluation.with_delay(drifts, spans, truth).orderBy("step").collect()
+    assert [r.delay for r in found] == [None, 0, 0, 1, 2, 0, 1, 2]
+
+
 def test_smoothed_sizes_fixture(spark):
     votes = spark.createDataFrame([("s", i, True, 2.0) for i in range(1, 15)], "stream string, step long, drift boolean, confidence double")
     got = [r.window_size for r in dual.replay_smoothed(votes, "stream").orderBy("step").collect()]
