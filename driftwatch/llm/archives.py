@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.llm.common import stored, table
+from driftwatch.operators.joins import small_side
 from driftwatch.session import ensure_checkpoint_dir, shared_dir
 
 MAGIC = "WARC/1.0\r\n"
@@ -37,10 +38,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
-    large = pages.filter((F.octet_length("html") >= LEAST_SHARED) & F.col("page_id").isNotNull())
-    shared = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    pages = pages.join(shared, "digest", "left")
-    again = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
+    # Ids and digests alone decide what is a revisit, so pages are not moved for it while the list of revisits is small.
+    large = pages.filter((F.octet_length("html") >= LEAST_SHARED) & F.col("page_id").isNotNull()).select("page_id", "digest")
+    firsts = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    revisits = small_side(large.join(firsts, "digest").filter("first_id < page_id").distinct())
+    pages = pages.join(revisits, ["page_id", "digest"], "left")
+    again = F.col("first_id").isNotNull()
     payload = F.when(again, "").otherwise(F.col("html"))
     record = F.concat(
         F.lit(MAGIC),

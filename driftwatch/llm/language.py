@@ -40,7 +40,10 @@ _WEIGHTS = [np.uint64(pow(0xD6E8FEB86659FD93, k, 1 << 64)) for k in range(ORDER)
 
 def letters_of(word: str) -> str:
     """A lower-cased word with every run of non-letters as one space; empty without letters."""
-    return _NOT_LETTERS.sub(" ", word).strip()
+    found = _NOT_LETTERS.sub(" ", word)
+    if not found.replace(" ", "").isalpha():  # signs such as ½ are left
+        found = " ".join("".join(c if c.isalpha() else " " for c in found).split())
+    return found.strip()
 
 
 def _grams(words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:

@@ -215,3 +215,7 @@ def test_base_score_is_exact_and_the_model_is_a_better_guess(spark, docs, rows):
     assert np.allclose(sorted(found["base_score"]), base) and set(found["train_tokens"]) == {total}
     assert found["score"].lt(0).all() and np.isfinite(found["score"]).all()
     assert found["score"].sum() > found["base_score"].sum()
+
+
+def test_number_signs_are_no_letters():
+    assert [language.letters_of(w) for w in ("½", "²", "ⅷ", "x²y", "don't", "été", "12")] == ["", "", "", "x y", "don t", "été", ""]
