@@ -100,17 +100,17 @@ def reachable(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the WARC files below `path`: file, at (byte offset), head (header lines), payload (binary).
+    """Records of the WARC files below `path`: file, head (header lines), payload (binary).
 
     Files must be uncompressed. Text that looks like a record inside a payload stays
     part of that payload. A record cut off at the end of a file is returned as far as it goes.
     """
     ensure_checkpoint_dir(spark)
+    place = ["file", "split", "order"]
     head = F.split_part("value", F.lit(END), F.lit(1))
+    length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d{1,18})", 1).try_cast("long")
     places = _segments(spark, path).select(
-        "file", "split", "order", F.octet_length("value").alias("bytes"),
-        (F.octet_length(head) + len(END)).alias("head_bytes"),
-        F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length: *(\d{1,18})", 1).try_cast("long").alias("length"),
+        *place, F.octet_length("value").alias("bytes"), (F.octet_length(head) + len(END)).alias("head_bytes"), length.alias("length")
     )
     size = F.col("bytes") + len(MAGIC)
     in_split = Window.partitionBy("file", "split").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,24 +121,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # What stands before a file's first magic line is no record; it has a negative offset.
     places = places.join(splits, ["file", "split"]).withColumn("at", F.col("moved") + F.col("before") - len(MAGIC))
     after = F.col("at") + len(MAGIC) + F.col("head_bytes") + F.col("length") + len(END)
-    places = places.withColumn("next", after).filter("at >= 0")
+    places = places.withColumn("next", after)
 
-    records = reachable(places.filter("length is not null"))
+    records = reachable(places.filter("at >= 0 and length is not null"))
     marked = places.join(records.withColumn("start", F.col("at")), ["file", "at"], "left")
     so_far = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    owned = marked.withColumn("record", F.last("start", ignorenulls=True).over(so_far)).filter("record is not null")
-    parts = owned.groupBy("file", "record").agg(F.count(F.lit(1)).alias("parts"), F.max(F.when(F.col("at") == F.col("record"), F.col("length"))).alias("length"))
-    owned = owned.select("file", "split", "order", "at", "record").join(parts, ["file", "record"])
-
-    pieces = _segments(spark, path).join(owned, ["file", "split", "order"]).select("file", "record", "at", "parts", "length", "value")
-    alone = pieces.filter("parts = 1").select("file", F.col("record").alias("at"), "length", "value")
-    # Payloads that hold the magic line come in several pieces.
+    owned = marked.withColumn("record", F.last("start", ignorenulls=True).over(so_far)).select(*place, "at", "record", "length")
+    parts = owned.groupBy("file", "record").agg(F.count(F.lit(1)).alias("parts"))
+    several = owned.join(parts.filter("record is not null and parts > 1"), ["file", "record"])
+    outside = owned.filter("record is null and length is not null")
+    # Most segments are records as they stand and stay where they are. Listed are those that share a payload with
+    # others, and those that look like a record but belong to none.
+    listed = small_side(several.unionByName(outside).drop("length"))
+
+    alone = _segments(spark, path).filter(length.isNotNull()).join(listed.select(*place), place, "left_anti").select("file", "value")
     together = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda p: p["value"]), MAGIC)
-    joined = pieces.filter("parts > 1").groupBy("file", "record", "length").agg(together.alias("value"))
-    whole = alone.unionByName(joined.select("file", F.col("record").alias("at"), "length", "value"))
+    joined = _segments(spark, path).join(listed.filter("record is not null"), place).groupBy("file", "record").agg(together.alias("value"))
+    whole = alone.unionByName(joined.select("file", "value"))
     start = (F.octet_length(head) + len(END) + 1).cast("int")
-    payload = F.substring(F.col("value").cast("binary"), start, F.col("length").cast("int"))
-    return whole.select("file", "at", head.alias("head"), payload.alias("payload"))
+    payload = F.substring(F.col("value").cast("binary"), start, length.cast("int"))
+    return whole.select("file", head.alias("head"), payload.alias("payload"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
