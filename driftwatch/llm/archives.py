@@ -128,7 +128,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     so_far = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     owned = marked.withColumn("record", F.last("start", ignorenulls=True).over(so_far)).select(*place, "at", "record", "length")
     parts = owned.groupBy("file", "record").agg(F.count(F.lit(1)).alias("parts"))
-    several = owned.join(parts.filter("record is not null and parts > 1"), ["file", "record"])
+    several = owned.join(parts.filter("record is not null and parts > 1"), ["file", "record"], "left_semi")
     outside = owned.filter("record is null and length is not null")
     # Most segments are records as they stand and stay where they are. Listed are those that share a payload with
     # others, and those that look like a record but belong to none.
