@@ -219,3 +219,13 @@ def test_base_score_is_exact_and_the_model_is_a_better_guess(spark, docs, rows):
 
 def test_number_signs_are_no_letters():
     assert [language.letters_of(w) for w in ("½", "²", "ⅷ", "x²y", "don't", "été", "12")] == ["", "", "", "x y", "don t", "été", ""]
+
+
+def test_all_texts_share_one_probability(spark):
+    texts = [" ".join(words) for n in range(6) for words in itertools.product("ab", repeat=n)]
+    docs = spark.createDataFrame([(-1, "a b a", True), (-2, "b", True), *((i, t, False) for i, t in enumerate(texts))], "doc_id long, text string, train boolean")
+    scores = {r["doc_id"]: r["score"] for r in likelihood.score_documents(docs).collect()}
+    assert sum(10 ** scores[i] for i in range(len(texts))) <= 1
+    # Each word leaves room for the end: 3 of 8 here.
+    empty = likelihood.score_documents(docs.filter("doc_id < 1")).filter("doc_id = 0").first()["score"]
+    assert abs(10 ** empty * likelihood.KINDS - 3 / 8) < 1e-9
