@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.functions.numbers import finite_decimal, whole_number
-from driftwatch.session import output_dir, path_exists, shared_per_session
+from driftwatch.session import is_folder, output_dir, path_exists, shared_per_session
 from driftwatch.sources.archive import FEATURES
 from driftwatch.sources.tables import read_table
 
@@ -144,10 +144,10 @@ def start_decode_stream(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = "*.parquet",
     kafka_options: dict[str, str] | None = None,
 ):
-    """Decode the topic log files under `source_dir` (those matching `file_glob`) as a stream.
+    """Decode the topic log files under `source_dir` (those matching `file_glob`, or all) as a stream.
 
     Decoded rows land in `table_path`, bad payloads with their raw value in
     `quarantine_path`. With `kafka_options` (`kafka.bootstrap.servers`,
@@ -164,7 +164,9 @@ def start_decode_stream(
     if kafka_options is not None:
         stream = topic_log_stream(spark, kafka_options)
     else:
-        reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+        reader = spark.readStream.schema(FEED_SCHEMA)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(source_dir)
@@ -184,14 +186,25 @@ def topic_log_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     )
 
 
-def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode the live log as a stream (run to completion) and return the landed table."""
-    base = output_dir(spark, "decode_feed")
+def decode_table(spark: SparkSession, tables_dir: str, base: str):
+    """Decode the table `feed_messages` of `tables_dir` as a stream, run to completion.
+
+    The table is one file or a folder of files. Rows land in `base`/decoded and bad
+    payloads in `base`/quarantine. Returns the finished query.
+    """
+    table = f"{tables_dir.rstrip('/')}/feed_messages.parquet"
+    source, files = (table, None) if is_folder(spark, table) else (tables_dir, "feed_messages.parquet")
     query = start_decode_stream(
-        spark, tables_dir, f"{base}/decoded", f"{base}/quarantine", f"{base}/_checkpoint",
-        file_glob="feed_messages.parquet",
+        spark, source, f"{base}/decoded", f"{base}/quarantine", f"{base}/_decode_checkpoint", file_glob=files
     )
     query.awaitTermination()
+    return query
+
+
+def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the live log as a stream (run to completion) and return the landed table."""
+    base = output_dir(spark, "decode_feed")
+    decode_table(spark, tables_dir, base)
     return spark.read.parquet(f"{base}/decoded").select(*DECODED_COLUMNS)
 
 
