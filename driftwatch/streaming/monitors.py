@@ -17,7 +17,7 @@ from driftwatch.operators.joins import small_side
 from driftwatch.plans.monitors import DUAL_DEFAULT_WINDOW, HYBRID_DEFAULT_WINDOW, replay_from
 from driftwatch.session import output_dir
 from driftwatch.sources.archive import DEFAULT_STEP_ROWS, FEATURES
-from driftwatch.sources.feed import start_decode_stream
+from driftwatch.sources.feed import decode_table
 from driftwatch.sources.tables import read_table
 from driftwatch.streaming.revisions import Revision, read_steps, start_revising
 
@@ -73,10 +73,7 @@ def start_monitor_stream(
 
 def run_monitor(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     base = output_dir(spark, f"{kind}_stream_monitor")
-    start_decode_stream(
-        spark, tables_dir, f"{base}/decoded", f"{base}/quarantine", f"{base}/_decode_checkpoint",
-        file_glob="feed_messages.parquet",
-    ).awaitTermination()
+    decode_table(spark, tables_dir, base)
     catalog = read_table(spark, tables_dir, "stream_catalog")
     start_monitor_stream(spark, f"{base}/decoded", catalog, f"{base}/log", f"{base}/_checkpoint", kind).awaitTermination()
     return read_steps(spark, f"{base}/log")
