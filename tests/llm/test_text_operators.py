@@ -229,3 +229,12 @@ def test_all_texts_share_one_probability(spark):
     # Each word leaves room for the end: 3 of 8 here.
     empty = likelihood.score_documents(docs.filter("doc_id < 1")).filter("doc_id = 0").first()["score"]
     assert abs(10 ** empty * likelihood.KINDS - 3 / 8) < 1e-9
+
+
+def test_mixer_learns_from_every_word(spark):
+    from driftwatch.llm import likelihood
+    from driftwatch.llm.common import prepare
+
+    prepare(spark)
+    words = spark.range(500).selectExpr("encode(concat('word', id), 'UTF-8') as word")
+    assert likelihood.train_mixer(words, 500).learned_words == 500
