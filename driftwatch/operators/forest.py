@@ -67,29 +67,34 @@ def grow(rows: DataFrame, key: str, label: str, features: Sequence[str], max_dep
 
 def _level(rows: DataFrame, key: str, edges: DataFrame, min_rows: int, may_split: bool) -> DataFrame:
     """The nodes that hold the rows, with their best split if they have one."""
-    labels = rows.groupBy(key, "node", "label").agg(F.count("*").alias("n"))
+    none = {"feature": F.lit(None).cast("int"), "bin": F.lit(None).cast("int"), "threshold": F.lit(None).cast("double"), "gain": F.lit(0.0)}
+    # One pass over the rows counts the labels too, as a feature of their own with the single bin 0.
+    bins = F.concat(F.col("bins"), F.array(F.lit(0))) if may_split else F.array(F.lit(0))
+    cells = rows.select(key, "node", "label", F.size(bins).alias("last"), F.posexplode(bins).alias("feature", "bin")).filter(F.col("bin").isNotNull())
+    cells = cells.select(key, "node", "label", F.when(F.col("feature") < F.col("last") - 1, F.col("feature")).otherwise(-1).alias("feature"), "bin")
+    cells = materialize(cells.groupBy(key, "node", "feature", "label", "bin").agg(F.count("*").alias("n")))
+    labels = cells.filter("feature = -1").select(key, "node", "label", "n")
     nodes = labels.groupBy(key, "node").agg(
         F.sum("n").alias("n_rows"), F.max_by("label", F.struct("n", -F.col("label"))).alias("prediction"),
         F.sum(F.col("n") * F.col("n")).alias("squares"),
     )
-    none = {"feature": F.lit(None).cast("int"), "bin": F.lit(None).cast("int"), "threshold": F.lit(None).cast("double"), "gain": F.lit(0.0)}
     if not may_split:
         return nodes.drop("squares").withColumns(none)
-    cells = rows.select(key, "node", "label", F.posexplode("bins").alias("feature", "bin")).filter(F.col("bin").isNotNull())
-    cells = cells.groupBy(key, "node", "feature", "label", "bin").agg(F.count("*").alias("n"))
-    # Rows up to each bin by label: at most (bins x labels) numbers for a node and feature.
-    counts = cells.groupBy(key, "node", "feature", "bin").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by_label"))
-    upto = Window.partitionBy(key, "node", "feature").orderBy("bin")
-    everyone = labels.groupBy(key, "node").agg(F.collect_list(F.struct("label", "n")).alias("all"))
-    counts = counts.withColumn("left", F.collect_list("by_label").over(upto)).join(everyone, [key, "node"])
-    sums = F.transform("all", lambda a: F.struct(
-        a["n"].alias("n"), F.aggregate("left", F.lit(0).cast("long"), lambda s, m: s + F.coalesce(F.try_element_at(m, a["label"]), F.lit(0))).alias("l")
-    ))
-    total = lambda f: F.aggregate("sums", F.lit(0.0), lambda s, x: s + f(x))
-    scored = counts.select(key, "node", "feature", "bin", sums.alias("sums")).select(
-        key, "node", "feature", "bin", total(lambda x: x["l"]).alias("n_left"), total(lambda x: x["l"] * x["l"]).alias("left_squares"),
-        total(lambda x: (x["n"] - x["l"]) * (x["n"] - x["l"])).alias("right_squares"),
-    ).join(nodes.select(key, "node", "n_rows", "squares"), [key, "node"])
+    # A bin that moves n rows of a label to the left, where l are already, adds (l + n)^2 - l^2 to the squared counts there.
+    place = [key, "node", "feature"]
+    before = Window.partitionBy(*place, "label").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*place).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    moved = cells.filter("feature >= 0").join(labels.withColumnRenamed("n", "total"), [key, "node", "label"]).repartition(*place)
+    moved = moved.withColumn("l", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    n, left, right = F.col("n"), F.col("l"), F.col("total") - F.col("l")
+    steps = moved.groupBy(*place, "bin").agg(
+        F.sum("n").alias("n"), F.sum(n * (left * 2 + n)).alias("more"), F.sum(n * (right * 2 - n)).alias("less")
+    )
+    sums = steps.select(*place, "bin", *(F.sum(c).over(upto).alias(c) for c in ("n", "more", "less")))
+    scored = sums.join(nodes.select(key, "node", "n_rows", "squares"), [key, "node"]).select(
+        *place, "bin", "n_rows", "squares", F.col("n").cast("double").alias("n_left"), F.col("more").cast("double").alias("left_squares"),
+        (F.col("squares") - F.col("less")).cast("double").alias("right_squares"),
+    )
     n_right = F.col("n_rows") - F.col("n_left")
     # Rows times Gini impurity is n - (sum of squared counts) / n, so the fall is a sum of such shares.
     gain = F.try_divide("left_squares", "n_left") + F.try_divide("right_squares", n_right) - F.col("squares") / F.col("n_rows")
