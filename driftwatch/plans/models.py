@@ -54,7 +54,7 @@ def stream_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tree for each stream with training rows, as rows of `operators.forest`, saved by stream and version."""
     trees = forest.grow(training_rows(spark, tables_dir), "stream", "label", FEATURES, MAX_DEPTH, MIN_LEAF_ROWS)
     folder = output_dir(spark, "stream_trees")
-    trees.withColumn("version", F.lit(MODEL_VERSION)).write.partitionBy("stream", "version").parquet(folder)
+    trees.withColumn("version", F.lit(MODEL_VERSION)).repartition("stream").write.partitionBy("stream", "version").parquet(folder)
     return trees
 
 
