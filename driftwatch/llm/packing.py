@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ class FastWords:
     normal forms make no difference.
     """
 
-    PLAIN = re.compile(r"[\x21-\x7e\xa1-\u024f]+")
+    PLAIN = r"^[\x21-\x7e\x{a1}-\x{24f}]+$"
 
     def __init__(self, model: dict):
         import regex
@@ -66,13 +66,13 @@ class FastWords:
             and all(bpe["vocab"].get(a + b) == 512 + i for i, (a, b) in enumerate(merges))
         )
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        cut = self.piece.sub("\\g<0>\0", " ".join(words).lower())
-        ids = np.array(self.encoding.encode_ordinary(cut), np.int64)
+    def encode(self, words: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that stand between blanks, one after the other, and how many each word has."""
+        cut = self.piece.sub("\\g<0>\0", words.lower())
+        ids = np.array(self.encoding.encode_to_numpy(cut, disallowed_special=()), "<u4")
         ends = np.append(0, np.flatnonzero(self.ends[ids]) + 1)  # of the pieces
-        words_end = ends[np.cumsum([w.count("\0") for w in cut.split(" ")])].tolist()
-        packed = ids.astype("<u4").tobytes()
-        return [packed[4 * a:4 * b] for a, b in zip([0, *words_end], words_end)]
+        codes = np.frombuffer(f"{cut} ".encode(), np.uint8)
+        return ids, np.diff(ends[np.cumsum(codes == 0)[codes == 32]], prepend=0)
 
 
 class WordTokens(dict):
@@ -99,15 +99,49 @@ class WordTokens(dict):
             self.clear()
         for word in words.difference(self).intersection(self.older):
             self[word] = self.older[word]
-        new = {w: w.decode("utf-8", "replace") for w in words.difference(self)}
-        if self.fast:
-            plain = {w: t for w, t in new.items() if self.fast.PLAIN.fullmatch(t) and not any(s in t for s in self.special)}
-            if plain:
-                self.update(zip(plain, self.fast.encode(list(plain.values()))))
-            new = {w: t for w, t in new.items() if w not in plain}
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(list(new.values()), add_special_tokens=False)):
+        new = list(words.difference(self))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
 
+    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words in any order; where those of each word begin, and how many it has.
+
+        Plain words are tokenised together each time, which is faster than looking them up; others are learned.
+        """
+        plain = np.zeros(len(words), bool)
+        if self.fast:
+            plain |= pc.match_substring_regex(words, self.fast.PLAIN).to_numpy(zero_copy_only=False)
+            for special in self.special:
+                plain &= ~pc.match_substring(words, special).to_numpy(zero_copy_only=False)
+        others = [w.as_buffer().to_pybytes() for w in words.filter(pa.array(~plain))]
+        self.learn(set(others))
+        found = [self[w] for w in others]
+        ids, size = np.frombuffer(b"".join(found), "<u4"), np.zeros(len(words), np.int64)
+        size[~plain] = [len(x) // 4 for x in found]
+        if plain.any():
+            together = pa.scalar(words.filter(pa.array(plain)), pa.list_(words.type))
+            more, size[plain] = self.fast.encode(pc.binary_join(together, " ").as_py())
+            ids = np.concatenate([ids, more])
+        order = np.argsort(plain, kind="stable")
+        first = np.empty(len(words), np.int64)
+        first[order] = np.cumsum(size[order]) - size[order]
+        return ids, first, size
+
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null has none. Each distinct word is tokenised once."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+        numbered = words.flatten().dictionary_encode()
+        ids, first, size = self.of_words(numbered.dictionary)
+        numbers = numbered.indices.to_numpy()
+        begin = 0
+        for end in ends.tolist():
+            own = numbers[begin:end]
+            n = size[own]
+            after = np.cumsum(n)
+            yield ids[np.repeat(first[own] - after + n, n) + np.arange(n.sum())].tobytes()
+            begin = end
+
 
 _TOKENS: dict[str, WordTokens] = {}  # kept between the tasks of a Python worker
 
@@ -124,7 +158,7 @@ def fullest_window(lengths: dict[int, int], capacity: int) -> dict[int, int]:
     `lengths` counts the pieces of each length; the longest is always taken, so
     that long pieces do not pile up.
     """
-    order = sorted((k for k, n in lengths.items() if n), reverse=True)
+    order = sorted(filter(lengths.get, lengths), reverse=True)
     taken = {order[0]: 1}
     free = capacity - order[0]
     reach, inside, steps = 1, (1 << (free + 1)) - 1, []
@@ -151,7 +185,8 @@ class Packer:
     def __init__(self, first_sequence: int, capacity: int):
         self.capacity, self.sequence = capacity, first_sequence
         self.pool: dict[int, list[tuple]] = {}
-        self.waiting = 0
+        self.lengths: dict[int, int] = {}  # how many remainders of each length wait
+        self.waiting = self.total = 0  # remainders, and their ids
         self.pieces: list[tuple] = []
         self.size = 0
 
@@ -166,9 +201,9 @@ class Packer:
 
     def pack(self, leave: int) -> None:
         """Pack full windows until at most `leave` remainders wait or their total no longer fills one."""
-        while self.waiting > leave and sum(k * len(v) for k, v in self.pool.items()) >= self.capacity:
+        while self.waiting > leave and self.total >= self.capacity:
             window = []
-            for length, n in fullest_window({k: len(v) for k, v in self.pool.items()}, self.capacity).items():
+            for length, n in fullest_window(self.lengths, self.capacity).items():
                 window += [self._take(length) for _ in range(n)]
             free = self.capacity - sum(len(p[2]) // 4 for p in window)
             while free:
@@ -180,7 +215,7 @@ class Packer:
     def finish(self) -> None:
         """Pack everything; the last tokens go to sequences whose lengths are powers of two, which need no padding."""
         self.pack(0)
-        left = sum(k * len(v) for k, v in self.pool.items())
+        left = self.total
         while left:
             free = 1 << (left.bit_length() - 1)
             left -= free
@@ -191,15 +226,20 @@ class Packer:
             self._close(window)
 
     def _wait(self, piece: tuple) -> None:
-        self.pool.setdefault(len(piece[2]) // 4, []).append(piece)
+        length = len(piece[2]) // 4
+        self.pool.setdefault(length, []).append(piece)
+        self.lengths[length] = len(self.pool[length])
         self.waiting += 1
+        self.total += length
 
     def _take(self, length: int) -> tuple:
         pieces = self.pool[length]
         piece = pieces.pop()
+        self.lengths[length] = len(pieces)
         if not pieces:
-            del self.pool[length]
+            del self.pool[length], self.lengths[length]
         self.waiting -= 1
+        self.total -= length
         return piece
 
     def _cut(self, piece: tuple, free: int) -> tuple:
@@ -234,10 +274,8 @@ def _pack(path: str, end_id: int, capacity: int):
         for batch in batches:
             kinds[0] = batch.schema.field(0).type
             ids = batch.column(0).to_pylist()
-            texts = [(t or b"").split() for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            tokens.learn(set().union(*texts))
-            for doc_id, words in zip(ids, texts):
-                packer.add(doc_id, b"".join(map(tokens.__getitem__, words)) + end)
+            for doc_id, found in zip(ids, tokens.of_texts(batch.column(1))):
+                packer.add(doc_id, found + end)
                 if packer.waiting >= POOL:
                     packer.pack(POOL // 2)
                 if packer.size >= OUTPUT_BYTES:

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -138,6 +139,25 @@ def test_words_have_the_ids_that_the_tokenizer_gives():
     assert known.fast and [known[w] for w in words] == [np.array(e.ids, "<u4").tobytes() for e in expected]
 
 
+def test_texts_have_the_ids_that_the_tokenizer_gives():
+    library = Tokenizer.from_file(packing.default_tokenizer())
+    rng = random.Random(8)
+    # Made-up texts: tokens of the vocabulary, mixed signs and scripts, special tokens' names in a word, odd white space.
+    words = [t.removesuffix("</w>") for t in library.get_vocab() if "<|" not in t]
+    words += ["".join(rng.choice("aeinrstABÉßÿİŁøſ'’.,!?-_0123½²Σσ漢\u00a0\u0301") for _ in range(rng.randint(1, 12))) for _ in range(20_000)]
+    words += ["x<|endoftext|>y", "<|startoftext|>", "<|endoftext", "we'll", "'S", "\x00a", "\x1cb\x85c"] * 20
+    rng.shuffle(words)
+    texts = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)] + [None, "", " \t", "\n a  b\x0b\x0cc\r", "漢 字"]
+    known = packing.WordTokens(packing.default_tokenizer())
+    found = list(known.of_texts(pa.array(texts)))
+    assert known.fast and len(known) < len(words) / 2  # most words took the fast way
+    for text, ids in zip(texts, found, strict=True):
+        each = library.encode_batch_fast([w.decode() for w in (text or "").encode().split()], add_special_tokens=False)
+        assert ids == b"".join(np.array(e.ids, "<u4").tobytes() for e in each), text
+    assert list(known.of_texts(pa.array(["a b", "漢 c", None]).slice(1))) == [*known.of_texts(pa.array(["漢 c"])), b""]
+    assert list(known.of_texts(pa.array([], pa.string()))) == []
+
+
 def test_fullest_window_is_the_best_subset():
     rng = random.Random(2)
     for _ in range(200):
