@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.operators.histograms import CUR, REF, own_range_counts, own_range_scores
+from driftwatch.operators.ordering import spread_groups
 from driftwatch.operators.rolling import clamped_threshold, minmax_normalised, with_trailing
 from driftwatch.operators.scan import finite_state_scan
 from driftwatch.session import materialize, shared_per_session
@@ -105,7 +106,7 @@ def step_pair_scores(records: DataFrame, key: str, label: str) -> DataFrame:
             F.struct((F.col("step") + 1).alias("_pair"), F.lit(REF).alias("side")),
         ))
     ).select(key, "_nf", F.col("_t._pair").alias("step"), "_t.side", *FEATURES, F.col(label).cast("string").alias("_label"))
-    pairs = pairs.filter(F.col("step") >= 1)
+    pairs = spread_groups(pairs.filter(F.col("step") >= 1), [key, "step"], 2 * records.count())
     cols = table_scores(pairs, [key, "_nf", "step"], "_label", bounded=True)
     return (
         cols.groupBy(key, "step")

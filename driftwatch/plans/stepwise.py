@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators.histograms import CUR, REF, shared_range_counts, shared_range_scores
 from driftwatch.operators.joins import small_side
-from driftwatch.operators.ordering import series_position
+from driftwatch.operators.ordering import series_position, spread_groups
 from driftwatch.operators.rolling import rolling_threshold, with_trailing
 from driftwatch.session import materialize, shared_per_session
 from driftwatch.sources.archive import FEATURES, archive_table
@@ -89,7 +89,7 @@ def tag_window_halves(records: DataFrame, key: str, features: Sequence[str] = FE
 
 def smoothed_step_scores(records: DataFrame, key: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Mean smoothed KL and Hellinger over scored features, per (key, ready step)."""
-    tagged = tag_window_halves(records, key, features)
+    tagged = spread_groups(tag_window_halves(records, key, features), [key, "step"], 2 * records.count())
     counts = shared_range_counts(tagged, [key, "step"], features, bounded=True)
     per_feature = shared_range_scores(counts, [key, "step"])
     return per_feature.groupBy(key, "step").agg(
