@@ -258,3 +258,23 @@ def test_mixer_learns_from_every_word(spark):
     prepare(spark)
     words = spark.range(500).selectExpr("encode(concat('word', id), 'UTF-8') as word")
     assert likelihood.train_mixer(words, 500).learned_words == 500
+
+
+def test_learning_a_bit_changes_only_the_weights_and_map_that_can_code_it():
+    rng = np.random.default_rng(4)
+    mixer = likelihood.Mixer(rng.normal(size=(len(likelihood.ORDERS), likelihood.SLOTS)).astype(np.float32))
+    words = [b"katal", b"mirun", b"ta", b"", b"\xc3\xa9ta"]
+    weights, refined = mixer.weights.copy(), mixer.refined.copy()
+    for _, gate, slots, bit in likelihood._steps(words):
+        votes, p, bucket = mixer._vote(gate, slots)
+        for g in set(gate.tolist()):
+            own = gate == g
+            weights[g] += likelihood.RATE * (votes[:, own] * (bit - p)[own]).sum(axis=1) / (own.sum() + 10)
+            for b in set(bucket[own].tolist()):
+                here = own & (bucket == b)
+                refined[g, b] += (bit[here].sum() - here.sum() * refined[g, b]) / (here.sum() + 200)
+        mixer._follow(gate, bucket, votes, bit, bit - p)
+        assert np.allclose(mixer.weights, weights, atol=1e-6) and np.allclose(mixer.refined, refined, atol=1e-6)
+    again = likelihood.Mixer(mixer.votes)
+    again.learn(words)
+    assert np.array_equal(again.weights, mixer.weights) and np.array_equal(again.refined, mixer.refined)
