@@ -110,20 +110,21 @@ def _level(rows: DataFrame, key: str, edges: DataFrame, min_rows: int, may_split
 
 
 def as_models(trees: DataFrame, key: str) -> DataFrame:
-    """key, tree: each tree as one map from node to its feature, threshold and prediction, for `predict`."""
+    """key, tree: each tree as one array with the feature, threshold and prediction of node n at place n, for `predict`."""
     node = F.struct("node", F.struct("feature", "threshold", "prediction"))
-    return trees.groupBy(key).agg(F.map_from_entries(F.collect_list(node)).alias("tree"))
+    nodes = trees.groupBy(key).agg(F.map_from_entries(F.collect_list(node)).alias("nodes"), F.max("node").alias("last"))
+    return nodes.select(key, F.transform(F.sequence(F.lit(0), F.col("last").cast("int")), lambda n: F.try_element_at("nodes", n)).alias("tree"))
 
 
 def predict(tree: Column, features: Sequence[str], max_depth: int = 5) -> Column:
     """The tree's label for a row that has all the features the tree uses."""
     def down(node: Column, _: Column) -> Column:
-        at = F.try_element_at(tree, node)
+        at = F.get(tree, node)
         further = F.get(F.array(*features), at["feature"]) > at["threshold"]
         return F.when(at["feature"].isNull(), node).otherwise(node * 2 + further.cast("int"))
 
     leaf = F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), F.lit(1), down)
-    return F.try_element_at(tree, leaf)["prediction"]
+    return F.get(tree, leaf)["prediction"]
 
 
 def importances(trees: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,9 @@ thousands. The table is saved by stream and model version.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,13 @@ from driftwatch.sources.tables import read_table
 MAX_DEPTH = 5
 MIN_LEAF_ROWS = 10
 MODEL_VERSION = 1
+TASK_TREES = 10  # trees that one task saves, each as a file of its own
 
 
 def complete(n: Column | str) -> Column:
     """Whether a row has its first `n` features."""
-    return F.forall(F.slice(F.array(*FEATURES), 1, n), lambda x: x.isNotNull())
+    count = F.col(n) if isinstance(n, str) else n
+    return reduce(and_, ((count < i) | F.col(f).isNotNull() for i, f in enumerate(FEATURES, 1)), count.isNotNull())
 
 
 def feature_counts(spark: SparkSession, tables_dir: str, key: str = "stream") -> DataFrame:
@@ -53,11 +58,16 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tree for each stream with training rows, as rows of `operators.forest`, saved by stream and version."""
     trees = forest.grow(training_rows(spark, tables_dir), "stream", "label", FEATURES, MAX_DEPTH, MIN_LEAF_ROWS)
-    folder = output_dir(spark, "stream_trees")
-    trees.withColumn("version", F.lit(MODEL_VERSION)).repartition("stream").write.partitionBy("stream", "version").parquet(folder)
+    save_trees(trees, output_dir(spark, "stream_trees"))
     return trees
 
 
+def save_trees(trees: DataFrame, folder: str, version: int = MODEL_VERSION) -> None:
+    """Write each stream's tree as one file under its stream and version, by more tasks the more streams there are."""
+    tasks = -(-trees.filter("node = 1").count() // TASK_TREES)
+    trees.withColumn("version", F.lit(version)).repartition(max(1, tasks), "stream").write.partitionBy("stream", "version").parquet(folder)
+
+
 def load_tree(spark: SparkSession, folder: str, stream: str, version: int = MODEL_VERSION) -> DataFrame:
     """The saved tree of one stream and version."""
     return spark.read.parquet(folder).filter((F.col("stream") == stream) & (F.col("version") == version)).drop("version")

@@ -88,7 +88,9 @@ def decode_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 @shared_per_session
 def decoded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded log of `tables_dir`, without the raw payload, materialised once per session."""
-    return decode_messages(read_table(spark, tables_dir, "feed_messages")).select(*DECODED_COLUMNS)
+    # Decoded rows have a fixed width, so copies are found by hashing; whole payloads would have to be sorted.
+    decoded = decode_messages(read_table(spark, tables_dir, "feed_messages"), dedupe=False).select(*DECODED_COLUMNS)
+    return decoded.dropDuplicates(["topic", "partition", "offset"])
 
 
 def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

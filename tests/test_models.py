@@ -1,3 +1,5 @@
+import pathlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +105,21 @@ def test_importances_sum_to_one(spark, sf001):
 def test_live_accuracy_in_range(spark, sf001):
     acc = models.live_model_accuracy(spark, sf001)
     assert acc.filter((F.col("accuracy") < 0) | (F.col("accuracy") > 1)).count() == 0
+
+
+def test_trees_of_many_streams_are_saved_by_many_tasks(spark, scratch):
+    names = [f"made.up{i}" for i in range(60)]
+    trees = spark.createDataFrame([(s, n, i) for i, s in enumerate(names) for n in (1, 2, 3)], "stream string, node int, prediction long")
+    models.save_trees(trees, scratch + "/trees")
+    files = list(pathlib.Path(scratch, "trees").glob("stream=*/version=1/*.parquet"))
+    assert len(files) == len(names)
+    assert len({f.name.split("-")[1] for f in files}) > 3
+    assert {r["prediction"] for r in models.load_tree(spark, scratch + "/trees", names[7]).collect()} == {7}
+
+
+def test_rows_are_complete_with_their_first_features(spark):
+    rows = spark.createDataFrame(
+        [(2, 1.0, 2.0, None), (3, 1.0, 2.0, None), (3, 1.0, 2.0, 3.0), (1, None, 2.0, 3.0), (None, 1.0, 2.0, 3.0)],
+        "n int, at1 double, at2 double, at3 double",
+    ).select("*", *(F.lit(0.0).alias(f) for f in models.FEATURES[3:]))
+    assert [r["c"] for r in rows.select(F.coalesce(models.complete("n"), F.lit(False)).alias("c")).collect()] == [True, False, True, False, False]
