@@ -278,3 +278,16 @@ def test_learning_a_bit_changes_only_the_weights_and_map_that_can_code_it():
     again = likelihood.Mixer(mixer.votes)
     again.learn(words)
     assert np.array_equal(again.weights, mixer.weights) and np.array_equal(again.refined, mixer.refined)
+
+
+def test_documents_come_back_without_their_repeated_strings(spark, tmp_path):
+    rng = random.Random(12)
+    shared, short = prose(rng, "xa", 80), prose(rng, "xb", 30)[:390]
+    assert len(shared) > 400
+    # Made-up documents: two share a long passage that ends within a character, two a short one, one is null.
+    texts = ["Early é" + shared + "é end", "Late è" + shared + "è close", "One! " + short, "Two? " + short, None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in repeated_passages.documents_without_repeats(spark, str(tmp_path)).collect()}
+    # The letters after the passage begin with the same byte, which goes with it; the half that is left goes from the text.
+    assert [found[i]["text"] for i in range(5)] == ["Early é end", "Late è close", texts[2], texts[3], ""]
+    assert found[0]["n_bytes"] == len(texts[0].encode()) and found[0]["n_removed"] == len(shared) + 1 and found[2]["n_removed"] == 0
